@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from feedlane.functions import text as T
 from feedlane.functions.posts import created_at_ts
 
-FIRST_KEY = F.struct("received_at", "msg_id")
+
+
+def first_key():
+    """Receipt order of messages: (received_at, msg_id)."""
+    return F.struct("received_at", "msg_id")
 
 
 def posts_only(decoded: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def posts_only(decoded: DataFrame) -> DataFrame:
 def first_message(decoded: DataFrame, cols: list[str]) -> DataFrame:
     """One row per post id with ``cols`` from its first received message."""
     picked = (posts_only(decoded).groupBy("id")
-              .agg(F.min_by(F.struct(*cols), FIRST_KEY).alias("_first")))
+              .agg(F.min_by(F.struct(*cols), first_key()).alias("_first")))
     return picked.select("id", *[F.col("_first")[c].alias(c) for c in cols])
 
 
@@ -121,8 +125,8 @@ def _user_posts(decoded: DataFrame) -> DataFrame:
     authored = posts_only(decoded).filter(F.col("user_id").isNotNull())
     return (authored.groupBy("user_id", "id")
             .agg(F.max_by(F.struct("user_name", "screen_name", "location", "followers"),
-                          FIRST_KEY).alias("last"),
-                 F.max(FIRST_KEY).alias("last_key"),
+                          first_key()).alias("last"),
+                 F.max(first_key()).alias("last_key"),
                  F.min("received_at").alias("first_seen"),
                  F.max("received_at").alias("last_seen")))
 
