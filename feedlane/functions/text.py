@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A token is an optional # or @ followed by letters, digits or underscores.
 TOKEN_PATTERN = r"[#@]?[\p{L}\p{N}_]+"
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+SPACE = r"[ \t\n\x0B\f\r]"
 
 
 def tokens(text: Column | str) -> Column:
@@ -74,4 +76,4 @@ def normalise_text(text: Column | str) -> Column:
     """Lower-case, trim white space at both ends and collapse inner runs."""
     c = F.col(text) if isinstance(text, str) else text
     return F.regexp_replace(
-        F.regexp_replace(F.lower(c), r"^\s+|\s+$", ""), r"\s+", " ")
+        F.regexp_replace(F.lower(c), f"^{SPACE}+|{SPACE}+$", ""), f"{SPACE}+", " ")

@@ -67,7 +67,7 @@ def message_decode(records: DataFrame) -> DataFrame:
 
 def value_is_json(value_text) -> F.Column:
     """Topic values starting with { after white space carry post JSON."""
-    return F.coalesce(value_text.rlike(r"^\s*\{"), F.lit(False))
+    return F.coalesce(value_text.rlike(r"^[ \t\n\x0B\f\r]*\{"), F.lit(False))
 
 
 def decode_lines_lossless(df: DataFrame, value_col: str = "value",
