@@ -65,12 +65,12 @@ def frequent_items(items: DataFrame, support: float, error: float) -> DataFrame:
     k = int(1 / error) + 1
     summary = items.select(F.col(items.columns[0]).alias("item")).mapInPandas(
         _misra_gries(k), "item string, count long, n long")
-    merged = summary.groupBy("item").agg(F.sum("count").alias("count"), F.sum("n").alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    bound = total / F.lit(k + 1)
-    est = merged.withColumn("N", total).withColumn("bound", bound)
+    merged = summary.groupBy("item").agg(F.sum("count").alias("count"),
+                                         F.sum("n").alias("items"))
+    est = merged.withColumn("total", F.sum("items").over(Window.partitionBy()))
+    est = est.withColumn("bound", F.col("total") / F.lit(k + 1))
     return (est.filter(F.col("item").isNotNull()
-                       & (F.col("count") >= (support - error) * F.col("N")))
+                       & (F.col("count") >= (support - error) * F.col("total")))
             .select(F.col("item"), (F.col("count") + F.col("bound") / 2).alias("estimate")))
 
 
