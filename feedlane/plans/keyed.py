@@ -12,7 +12,7 @@ from feedlane.plans.common import scratch, table
 from feedlane.sources import archive as archive_files
 from feedlane.sources.batch_tables import ensure_table, latest_per_key, write_batch
 from feedlane.sources.views import view_query
-from feedlane.streaming.jobs import KEYED_ROWS, keyed_batch, read_keyed_table, REJECTS
+from feedlane.streaming.jobs import KEYED_ROWS, read_keyed_table
 
 
 def keyed_table_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -110,5 +110,3 @@ def keyed_table_compaction(spark: SparkSession, root: str) -> DataFrame:
     current = spark.read.parquet(archive_files.latest_version(spark, work))
     return current.select("row_key", "family", "qualifier", F.hex("value").alias("value_hex"), "version")
 
-
-__all__ = ["REJECTS"]

@@ -31,7 +31,6 @@ from feedlane.operators import filters
 from feedlane.operators.decode import decode_feed, decode_topic_posts, feed_quarantine
 from feedlane.operators.keyed import with_row_key
 from feedlane.schemas import POST_COLUMNS
-from feedlane.sources import archive as archive_files
 from feedlane.sources.batch_tables import latest_per_key, write_batch
 
 log = logging.getLogger(__name__)
