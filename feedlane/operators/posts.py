@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlane.functions import text as T
 from feedlane.functions.posts import created_at_ts
+from feedlane.operators import scan
 
 
 
@@ -154,17 +155,20 @@ def top_users_by_posts(decoded: DataFrame, n: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "user_id", "screen_name", "posts")
 
 
-def user_location_history(decoded: DataFrame) -> DataFrame:
-    """One row per period in which an author's stated location stayed the same."""
-    authored = posts_only(decoded).filter(F.col("user_id").isNotNull())
-    by_time = Window.partitionBy("user_id").orderBy("received_at", "msg_id")
-    prev = F.lag(F.struct(F.col("location").alias("loc")), 1).over(by_time)
-    starts = (authored.withColumn("_prev", prev)
-              .filter(F.col("_prev").isNull()
-                      | ~F.col("_prev.loc").eqNullSafe(F.col("location")))
-              .select("user_id", "msg_id", F.col("received_at").alias("valid_from"), "location"))
-    periods = Window.partitionBy("user_id").orderBy("valid_from", "msg_id")
-    nxt = F.lead("valid_from", 1).over(periods)
-    return (starts.withColumn("valid_to", nxt)
-            .select("user_id", "valid_from", "valid_to", "location",
-                    F.col("valid_to").isNull().alias("is_current")))
+def user_location_history(decoded: DataFrame, block: str = "hour") -> DataFrame:
+    """One row per period in which an author's stated location stayed the same.
+
+    The ordered scan per author runs in time blocks, so a very active author
+    is spread over many tasks.
+    """
+    authored = (posts_only(decoded).filter(F.col("user_id").isNotNull())
+                .select("user_id", "received_at", "msg_id", "location")
+                .withColumn("_block", scan.time_block("received_at", block)))
+    order = ["received_at", "msg_id"]
+    with_prev = scan.previous_row(authored, ["user_id"], order, "_block", ["location"], "_prev")
+    starts = with_prev.filter(F.col("_prev").isNull()
+                              | ~F.col("_prev.location").eqNullSafe(F.col("location")))
+    nxt = scan.next_row(starts.drop("_prev"), ["user_id"], order, "_block", ["received_at"], "_next")
+    return nxt.select("user_id", F.col("received_at").alias("valid_from"),
+                      F.col("_next.received_at").alias("valid_to"), "location",
+                      F.col("_next").isNull().alias("is_current"))

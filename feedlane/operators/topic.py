@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlane.functions import codecs
+from feedlane.operators import scan
 from feedlane.operators.decode import classify_topic_records
 
 POSITION = ["topic", "partition", "offset"]
@@ -23,25 +24,31 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
             .select(*POSITION, codecs.long_from_bytes("key").alias("post_id"), "reads"))
 
 
-def topic_offset_gaps(records: DataFrame) -> DataFrame:
-    """Runs of missing offsets between two present ones, per partition."""
-    offsets = records.select(*POSITION).distinct()
-    w = Window.partitionBy("topic", "partition").orderBy("offset")
-    return (offsets.withColumn("_next", F.lead("offset", 1).over(w))
-            .filter(F.col("_next") > F.col("offset") + 1)
+def topic_offset_gaps(records: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+    """Runs of missing offsets between two present ones, per partition.
+
+    Offsets are scanned in blocks of ``block_size`` so one topic partition is
+    spread over many tasks.
+    """
+    offsets = (records.select(*POSITION).distinct()
+               .withColumn("_block", scan.offset_block("offset", block_size)))
+    nxt = scan.next_row(offsets, ["topic", "partition"], ["offset"], "_block", ["offset"], "_next")
+    following = F.col("_next.offset")
+    return (nxt.filter(following > F.col("offset") + 1)
             .select("topic", "partition",
                     (F.col("offset") + 1).alias("first_missing"),
-                    (F.col("_next") - 1).alias("last_missing"),
-                    (F.col("_next") - F.col("offset") - 1).alias("missing")))
+                    (following - 1).alias("last_missing"),
+                    (following - F.col("offset") - 1).alias("missing")))
 
 
-def late_record_report(records: DataFrame, threshold_ms: int = 60_000) -> DataFrame:
+def late_record_report(records: DataFrame, threshold_ms: int = 60_000,
+                       block_size: int = 1 << 16) -> DataFrame:
     """Records whose timestamp trails an earlier record of their partition by more than the threshold."""
-    distinct = positions(records).select(*POSITION, "timestamp")
-    prior = (Window.partitionBy("topic", "partition").orderBy("offset")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    return (distinct.withColumn("_prior_max", F.max("timestamp").over(prior))
-            .withColumn("lag_ms", F.unix_millis("_prior_max") - F.unix_millis("timestamp"))
+    distinct = (positions(records).select(*POSITION, "timestamp")
+                .withColumn("_block", scan.offset_block("offset", block_size)))
+    prior = scan.max_before(distinct, ["topic", "partition"], ["offset"], "_block",
+                            "timestamp", "_prior_max")
+    return (prior.withColumn("lag_ms", F.unix_millis("_prior_max") - F.unix_millis("timestamp"))
             .filter(F.col("lag_ms") > threshold_ms)
             .select(*POSITION, "timestamp", "lag_ms"))
 
