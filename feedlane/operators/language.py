@@ -61,7 +61,7 @@ def language_guess_model(decoded: DataFrame, model_path: str,
     posts = labelled_posts(decoded).cache()
     held = F.col("id") % holdout_mod == 0
     model = train_language_model(posts.filter(~held))
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     guesses = guess_languages(model, posts.filter(held).select("id", "text"))
     truth = posts.filter(held).select("id", "lang")
     acc_row = guesses.join(truth, "id").agg(

@@ -6,6 +6,8 @@ no job depends on a machine-local path.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,16 +29,28 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file so readers see either the old or the new text."""
+    """Create a small file that readers see whole or not at all.
+
+    The text goes to a temporary name first and is then renamed to
+    ``path``, which must not exist yet; nothing is overwritten or deleted.
+    """
     fs, p = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp-" + str(abs(hash(text))))
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise RuntimeError(f"could not publish {path}")
+
+
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the entries of ``folder`` that start with ``prefix``."""
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)
+                  if st.getPath().getName().startswith(prefix))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
