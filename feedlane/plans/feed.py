@@ -149,9 +149,14 @@ def mention_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_guess_model(spark: SparkSession, root: str) -> DataFrame:
-    """Guesses for held-out posts; the trained model is saved under the checkpoint root."""
-    model_path = scratch(spark, "language_guess_model") + "/model"
-    guesses, _accuracy = language.language_guess_model(decoded_feed(spark, root), model_path)
+    """Guesses for held-out posts.
+
+    The trained model is saved under the checkpoint root, and the held-out
+    accuracy is written beside it as a one-row metrics table.
+    """
+    work = scratch(spark, "language_guess_model")
+    guesses, accuracy = language.language_guess_model(decoded_feed(spark, root), f"{work}/model")
+    spark.createDataFrame([(accuracy,)], "heldout_accuracy double").write.parquet(f"{work}/metrics")
     return guesses
 
 

@@ -155,15 +155,46 @@ def _window_facts_job(stream: DataFrame, facts_path: str, checkpoint: str,
     return _start(stream, checkpoint, batch, trigger)
 
 
+def event_time_facts(df: DataFrame, window: str = "1 minute") -> DataFrame:
+    """Record positions and post ids labelled with their event-time window."""
+    w = F.window("timestamp", window)
+    return df.select(w.start.alias("window_start"), w.end.alias("window_end"),
+                     "topic", "partition", "offset",
+                     codecs.long_from_bytes("key").alias("post_id"))
+
+
+def count_windows(facts: DataFrame) -> DataFrame:
+    """Distinct records and distinct posts per window."""
+    positions = facts.dropDuplicates(["window_start", "topic", "partition", "offset"])
+    return (positions.groupBy("window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("post_id").alias("posts")))
+
+
 def start_event_time_counts(records: DataFrame, facts_path: str, checkpoint: str,
-                            window: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
-    """Keep record positions and post ids by one-minute window of record time."""
-    def to_facts(df):
-        return df.select(F.window("timestamp", window).start.alias("window_start"),
-                         F.window("timestamp", window).end.alias("window_end"),
-                         "topic", "partition", "offset",
-                         codecs.long_from_bytes("key").alias("post_id"))
-    return _window_facts_job(records, facts_path, checkpoint, to_facts, trigger)
+                            window: str = "1 minute", trigger: dict | None = None,
+                            windows_path: str | None = None) -> StreamingQuery:
+    """Count records and posts per one-minute window of record time, late records included.
+
+    Each micro-batch writes its facts to partitions (day, batch_id), then
+    recounts only the windows it touched -- reading just those days'
+    partitions -- and emits them to the windows table under its batch id.
+    The newest row per window is current, so a late record updates its
+    window whenever it arrives, and a replayed batch rewrites the same rows.
+    """
+    spark = records.sparkSession
+    windows_path = windows_path or facts_path.rstrip("/") + "_windows"
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        facts = event_time_facts(df, window).distinct().withColumn("day", F.to_date("window_start"))
+        facts = facts.persist()
+        write_batch(_with_batch(facts, batch_id), facts_path, ("day", "batch_id"))
+        touched = facts.select("window_start", "day").distinct()
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        history = (_read(spark, facts_path, EVENT_FACTS).filter(F.col("day").isin(days))
+                   .join(touched, ["window_start", "day"], "left_semi"))
+        write_batch(_with_batch(count_windows(history), batch_id), windows_path)
+        facts.unpersist()
+    return _start(records, checkpoint, batch, trigger)
 
 
 EVENT_FACTS = T.StructType([
@@ -173,11 +204,17 @@ EVENT_FACTS = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
 
 
-def read_event_time_counts(spark: SparkSession, facts_path: str) -> DataFrame:
-    facts = _read(spark, facts_path, EVENT_FACTS)
-    positions = facts.dropDuplicates(["window_start", "topic", "partition", "offset"])
-    return (positions.groupBy("window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("post_id").alias("posts")))
+WINDOW_COUNTS = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("records", T.LongType()), T.StructField("posts", T.LongType()),
+    T.StructField("batch_id", T.LongType())])
+
+
+def read_event_time_counts(spark: SparkSession, facts_path: str,
+                           windows_path: str | None = None) -> DataFrame:
+    """The windows table: the newest emitted row per window."""
+    rows = _read(spark, windows_path or facts_path.rstrip("/") + "_windows", WINDOW_COUNTS)
+    return latest_per_key(rows, ["window_start"], ["batch_id"], ["window_end", "records", "posts"])
 
 
 def start_hashtag_windows(feed: DataFrame, facts_path: str, checkpoint: str,
@@ -228,6 +265,14 @@ def read_keyword_windows(spark: SparkSession, facts_path: str) -> DataFrame:
                                                 F.sum("usa").cast("bigint").alias("usa_posts"))
 
 
+def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Keep several queries of one application running; when one stops, stop the rest."""
+    spark.streams.awaitAnyTermination()
+    for q in queries:
+        if q.isActive:
+            q.stop()
+
+
 # --- streaming aggregates with small state ---------------------------------
 
 def _latest_counts_job(agg: DataFrame, path: str, checkpoint: str, key: str,
