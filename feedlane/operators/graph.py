@@ -9,8 +9,8 @@ from feedlane.functions import text as T
 from feedlane.operators.posts import latest_user_profile
 
 
-def mention_edges(decoded: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
-    """Distinct directed edges (src, dst): author src mentioned user dst.
+def mention_posts(decoded: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+    """(src, dst, id): post ``id`` by author src mentions user dst.
 
     A mention @name refers to every user whose latest screen name,
     lower-cased, is name.  Self-mentions are dropped.
@@ -20,10 +20,22 @@ def mention_edges(decoded: DataFrame, profiles: DataFrame | None = None) -> Data
         profiles = latest_user_profile(decoded)
     names = (profiles.filter(F.col("screen_name").isNotNull())
              .select(F.col("user_id").alias("dst"), F.lower("screen_name").alias("name")))
-    said = authored.select(F.col("user_id").alias("src"),
+    said = authored.select(F.col("user_id").alias("src"), "id",
                            F.explode(T.mentions("text")).alias("name")).distinct()
     return (said.join(names, "name").filter(F.col("src") != F.col("dst"))
-            .select("src", "dst").distinct())
+            .select("src", "dst", "id"))
+
+
+def mention_edges(decoded: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+    """Distinct directed edges (src, dst): author src mentioned user dst."""
+    return mention_posts(decoded, profiles).select("src", "dst").distinct()
+
+
+def author_mention_pairs(decoded: DataFrame) -> DataFrame:
+    """Distinct posts per (author, mentioned user): the weighted mention edges."""
+    return (mention_posts(decoded).select("src", "dst", "id").distinct()
+            .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("posts"))
+            .select(F.col("src").alias("user_id"), F.col("dst").alias("mentioned_id"), "posts"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

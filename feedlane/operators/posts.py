@@ -172,3 +172,11 @@ def user_location_history(decoded: DataFrame, block: str = "hour") -> DataFrame:
     return nxt.select("user_id", F.col("received_at").alias("valid_from"),
                       F.col("_next.received_at").alias("valid_to"), "location",
                       F.col("_next").isNull().alias("is_current"))
+
+
+def published_posts_per_language(decoded: DataFrame, track: str, needle: str) -> DataFrame:
+    """Distinct published posts (tracked subject, location holding the needle) per language."""
+    kept = posts_only(decoded).filter(T.matches_track(F.col("text"), track)
+                                      & F.coalesce(F.col("location").contains(needle), F.lit(False)))
+    return kept.groupBy("lang").agg(F.countDistinct("id").alias("posts"),
+                                    F.countDistinct("user_id").alias("users"))

@@ -143,6 +143,15 @@ def mention_graph_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.mention_graph_components(decoded_feed(spark, root))
 
 
+def author_mention_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return graph.author_mention_pairs(decoded_feed(spark, root))
+
+
+def published_posts_per_language(spark: SparkSession, root: str) -> DataFrame:
+    return posts.published_posts_per_language(decoded_feed(spark, root), filters.DEFAULT_TRACK,
+                                              filters.DEFAULT_NEEDLE)
+
+
 def mention_rank(spark: SparkSession, root: str) -> DataFrame:
     scratch(spark, "mention_rank")
     return graph.mention_rank(decoded_feed(spark, root))

@@ -345,6 +345,21 @@ SELECT user_id, min(received_at) AS session_start,
        count(*) AS messages, count(DISTINCT id) AS posts
 FROM numbered GROUP BY user_id, s""")
 
+AUTHOR_MENTION_PAIRS_SQL = f"""WITH {DECODED_POSTS_CTE}{_PROFILE_CTE},
+said AS (
+  SELECT DISTINCT user_id AS src, id, substr(t, 2) AS name
+  FROM (SELECT user_id, id, unnest(list_distinct(list_filter(toks, lambda x: starts_with(x, '@'))))
+               AS t
+        FROM decoded WHERE id <> 0 AND user_id IS NOT NULL)
+)
+SELECT s.src AS user_id, p.user_id AS mentioned_id, count(DISTINCT s.id) AS posts
+FROM said s JOIN profile p ON lower(p.screen_name) = s.name
+WHERE p.user_id <> s.src GROUP BY s.src, p.user_id"""
+
+PUBLISHED_POSTS_PER_LANGUAGE_SQL = _posts(f"""
+SELECT lang, count(DISTINCT id) AS posts, count(DISTINCT user_id) AS users
+FROM decoded WHERE id <> 0 AND {KEYWORD_MATCH} AND {LOCATION_MATCH} GROUP BY lang""")
+
 FEED_TO_TOPIC_SQL = _posts(f"""
 SELECT msg_id, printf('%016X', id) AS key_hex, {LINE_OF_POST} AS value
 FROM decoded WHERE id <> 0 AND {KEYWORD_MATCH} AND {LOCATION_MATCH}""")
@@ -627,6 +642,8 @@ def oracle_queries() -> dict[str, str]:
         "stream_keyword_windows": STREAM_KEYWORD_WINDOWS_SQL,
         "stream_user_sessions": STREAM_USER_SESSIONS_SQL,
         "feed_to_topic": FEED_TO_TOPIC_SQL,
+        "author_mention_pairs": AUTHOR_MENTION_PAIRS_SQL,
+        "published_posts_per_language": PUBLISHED_POSTS_PER_LANGUAGE_SQL,
         "tracked_usa_posts": TRACKED_USA_POSTS_SQL,
         "feed_read": FEED_READ_SQL,
         "message_decode": MESSAGE_DECODE_SQL,
