@@ -73,3 +73,21 @@ def test_compaction_is_ordered_and_stable(spark, odd):
     archive_files.compact_archive(again_in, target)
     again = archive_files.read_compacted(spark, target)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_external_table_over_plain_folders(spark):
+    root = tempfile.mkdtemp(prefix="archive-ext-")
+    write(f"{root}/record-1000/part-00000", ["11,en,Utah, USA,120", "12,en,USA,35"])
+    write(f"{root}/deeper/batch_ms=2000/part-00001", ["13,en,Provo, UT, USA,9", ""])
+    write(f"{root}/record-1000/_SUCCESS", [])
+    rows = {(r.dir_name, r.part_file, r.line_no): (r.id, r.language, r.state, r.country, r.followers)
+            for r in archive_files.external_table_report(spark, "archive_ext_test", root).collect()}
+    assert rows == {
+        ("record-1000", "part-00000", 1): ("11", "en", "Utah", " USA", 120),
+        ("record-1000", "part-00000", 2): ("12", "en", "USA", "35", None),
+        ("batch_ms=2000", "part-00001", 1): ("13", "en", "Provo", " UT", None),
+        ("batch_ms=2000", "part-00001", 2): ("", None, None, None, None),
+    }
+    # Declaring the table again drops only the definition; the files stay.
+    archive_files.external_table_report(spark, "archive_ext_test", root)
+    assert os.path.exists(f"{root}/record-1000/part-00000")
