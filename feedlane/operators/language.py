@@ -26,9 +26,9 @@ FROM (SELECT *, concat(' ', regexp_replace(lower(text), '\\\\s+', ' '), ' ') AS
 
 def labelled_posts(decoded: DataFrame) -> DataFrame:
     """One row per post (first message) with a usable text and language label."""
-    first = first_message(decoded, ["text", "lang"])
-    return first.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()
-                        & (F.col("lang") != "und"))
+    usable = decoded.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()
+                            & (F.col("lang") != "und"))
+    return first_message(usable, ["text", "lang"])
 
 
 def language_pipeline(num_features: int = 1 << 18) -> Pipeline:
