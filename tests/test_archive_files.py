@@ -42,6 +42,7 @@ def test_scan_both_layouts_at_any_depth(spark):
 
 def test_line_numbers_when_a_file_is_split(spark):
     root = tempfile.mkdtemp(prefix="archive-split-")
+    # Made-up lines, enough of them to span several file splits.
     lines = [f"{i},en,Town {i}, USA,{i}" for i in range(1, 3001)]
     write(f"{root}/record-5000/part-00000", lines)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
@@ -77,6 +78,7 @@ def test_compaction_is_ordered_and_stable(spark, odd):
 
 def test_external_table_over_plain_folders(spark):
     root = tempfile.mkdtemp(prefix="archive-ext-")
+    # Made-up archive lines in both folder layouts.
     write(f"{root}/record-1000/part-00000", ["11,en,Utah, USA,120", "12,en,USA,35"])
     write(f"{root}/deeper/batch_ms=2000/part-00001", ["13,en,Provo, UT, USA,9", ""])
     write(f"{root}/record-1000/_SUCCESS", [])

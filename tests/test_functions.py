@@ -19,6 +19,7 @@ def feed(spark, values):
     return spark.createDataFrame(rows, FEED_MESSAGES)
 
 
+# A made-up post for the tests; the user and text are invented.
 POST = ('{"id":1400000000000000001,"text":"#Covid vaccine clinic opens","lang":"en",'
         '"user":{"id":7,"name":"A B","screen_name":"ab","location":"Utah, USA","followers_count":120},'
         '"coordinates":{"type":"Point","coordinates":[-111.5,40.25]},'
@@ -70,6 +71,7 @@ def test_location_is_case_sensitive_substring(spark):
         ["BUSAN", "Utah, USA", "fUSA"]
 
 
+# Made-up delimited lines covering commas, padding, emoji and quotes in locations.
 LINE_CASES = [
     ("11,en,Utah, USA,120", ["Utah", " USA", 120], ["Utah, USA", 120]),
     ("12,en,USA,35", ["USA", "35", None], ["USA", 35]),

@@ -41,6 +41,7 @@ def test_location_history_and_sessions_any_block(spark, block):
 
 def test_scan_helpers_on_invented_rows(spark):
     t = dt.datetime(2024, 3, 1)
+    # Made-up keyed rows; offsets 1..9 of key "a" span several blocks of two.
     rows = [("a", 1, t), ("a", 2, t + dt.timedelta(minutes=5)), ("a", 5, t - dt.timedelta(hours=1)),
             ("a", 9, t + dt.timedelta(minutes=1)), ("b", 3, t)]
     df = spark.createDataFrame(rows, "k string, o long, ts timestamp").withColumn(
