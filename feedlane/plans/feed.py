@@ -9,9 +9,11 @@ from feedlane.functions.lines import encode_line
 from feedlane.operators import approx, decode, filters, graph, language, posts, similarity
 from feedlane.operators.ingest import ingest_funnel as funnel, ingest_latency_stats as latency
 from feedlane.operators.ingest import phrase_match_counts as phrase_counts
-from feedlane.operators.keyed import with_row_key
+from feedlane.operators import keyed as keyed_ops
 from feedlane.plans.common import decoded_feed, scratch, table
 from feedlane.schemas import POST_COLUMNS
+from feedlane.sources.batch_tables import latest_per_key, write_batch
+from feedlane.sources.views import view_query
 
 
 def json_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +57,7 @@ def point_format(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_key(spark: SparkSession, root: str) -> DataFrame:
-    keyed = with_row_key(posts.posts_only(decoded_feed(spark, root)))
+    keyed = keyed_ops.with_row_key(posts.posts_only(decoded_feed(spark, root)))
     return keyed.rows.select("msg_id", "id", "row_key")
 
 
@@ -171,7 +173,6 @@ def language_guess_model(spark: SparkSession, root: str) -> DataFrame:
 
 def posts_table_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge decoded posts by id in daily batches; each id keeps its latest received version."""
-    from feedlane.sources.batch_tables import latest_per_key, write_batch
     out = scratch(spark, "posts_table_merge") + "/posts"
     rows = posts.posts_only(decoded_feed(spark, root)).withColumn(
         "batch_id", F.date_format("received_at", "yyyyMMdd").cast("int"))
@@ -186,8 +187,6 @@ def ad_hoc_view_sql(spark: SparkSession, root: str,
                     sql: str = "SELECT lang, count(*) AS messages, count(DISTINCT id) AS posts "
                                "FROM posts WHERE id <> 0 GROUP BY lang") -> DataFrame:
     """Register decoded posts (``posts``) and keyed rows (``keyed_posts``) and run ``sql``."""
-    from feedlane.operators.keyed import cells_decode
-    from feedlane.sources.views import view_query
     view_query(decoded_feed(spark, root), "posts")
-    view_query(cells_decode(table(spark, root, "keyed_cells")), "keyed_posts")
+    view_query(keyed_ops.cells_decode(table(spark, root, "keyed_cells")), "keyed_posts")
     return spark.sql(sql)
