@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlane.schemas import POST_JSON
@@ -20,6 +20,17 @@ def parse_post(value: Column | str) -> Column:
     return F.from_json(c, POST_JSON, JSON_OPTIONS)
 
 
+def with_parsed_post(df: DataFrame, value: str, out: str = "_parsed") -> DataFrame:
+    """Add the parsed post struct as column ``out``, parsing each message once.
+
+    The parse is materialised by a one-element generator: filters on the
+    parsed fields cannot be pushed below it, so the optimizer never copies
+    the JSON parse into a filter (which would parse every message again).
+    """
+    one = F.array(F.struct(parse_post(value).alias(out)))
+    return df.select("*", F.inline(one))
+
+
 def is_json_object(value: Column | str, parsed: Column) -> Column:
     """True when the message is exactly one well-formed JSON object."""
     c = F.col(value) if isinstance(value, str) else value

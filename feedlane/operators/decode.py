@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlane.functions import codecs, lines
-from feedlane.functions.posts import is_json_object, parse_post, post_columns
+from feedlane.functions.posts import is_json_object, post_columns, with_parsed_post
 from feedlane.schemas import POST_COLUMNS
 
 
@@ -19,8 +19,8 @@ class Decoded(NamedTuple):
 
 
 def _with_parsed(df: DataFrame, value_col: str = "value") -> DataFrame:
-    return (df.withColumn("_parsed", parse_post(value_col))
-              .withColumn("_is_object", is_json_object(value_col, F.col("_parsed"))))
+    return (with_parsed_post(df, value_col)
+            .withColumn("_is_object", is_json_object(value_col, F.col("_parsed"))))
 
 
 def decode_feed(feed: DataFrame, keep: tuple[str, ...] = ("received_at",)) -> Decoded:
@@ -108,7 +108,8 @@ def classify_topic_records(records: DataFrame,
     """
     staged = (records.withColumn("_text", codecs.utf8_text("value"))
                      .withColumn("_is_json", value_is_json(F.col("_text")))
-                     .withColumn("_parsed", F.when(F.col("_is_json"), parse_post("_text"))))
+                     .withColumn("_json", F.when(F.col("_is_json"), F.col("_text"))))
+    staged = with_parsed_post(staged, "_json")
     obj_ok = is_json_object(F.col("_text"), F.col("_parsed"))
     jcols = post_columns(F.col("_parsed"))
     lcols = lines.lossless_fields(F.col("_text"))

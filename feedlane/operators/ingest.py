@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlane.functions import lines
 from feedlane.functions import text as T
-from feedlane.functions.posts import created_at_ts, is_json_object, parse_post, post_columns
+from feedlane.functions.posts import created_at_ts, is_json_object, post_columns, with_parsed_post
 from feedlane.operators import filters
 from feedlane.operators.archive import with_batch_ms
 
@@ -22,7 +22,7 @@ def ingest_funnel(feed: DataFrame, track: str = filters.DEFAULT_TRACK,
     Message-level stages are one global aggregate; post-level stages reduce
     to one row of flags per post id (one exchange) before summing.
     """
-    parsed = feed.select(parse_post("value").alias("p"), "value")
+    parsed = with_parsed_post(feed.select("value"), "value", "p")
     parsed = parsed.withColumn("ok", is_json_object(F.col("value"), F.col("p")))
     cols = post_columns(F.col("p"))
     msgs = parsed.agg(
