@@ -19,30 +19,36 @@ def ingest_funnel(feed: DataFrame, track: str = filters.DEFAULT_TRACK,
                   needle: str = filters.DEFAULT_NEEDLE) -> DataFrame:
     """Distinct posts surviving each stage from raw message to published record.
 
-    Message-level stages are one global aggregate; post-level stages reduce
-    to one row of flags per post id (one exchange) before summing.
+    One pass: each message is parsed once and flagged, the flags are reduced
+    per post id (unparsable messages and control messages form their own
+    groups, combined map-side before the shuffle), and one global sum gives
+    every stage.
     """
     parsed = with_parsed_post(feed.select("value"), "value", "p")
-    parsed = parsed.withColumn("ok", is_json_object(F.col("value"), F.col("p")))
+    ok = is_json_object(F.col("value"), F.col("p"))
     cols = post_columns(F.col("p"))
-    msgs = parsed.agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(~F.col("ok"), 1)).alias("not_json"),
-        F.count(F.when(F.col("ok") & (cols["id"] == 0), 1)).alias("control"))
-    posts = parsed.filter(F.col("ok")).select(*[cols[c].alias(c) for c in
-                                                ["id", "text", "location", "lon", "lat"]])
-    posts = posts.filter(F.col("id") != 0)
+    flagged = parsed.select(
+        ok.alias("ok"), F.when(ok, cols["id"]).alias("id"),
+        *[F.when(ok, cols[c]).alias(c) for c in ["text", "location", "lon", "lat"]])
     kw = T.matches_track(F.col("text"), track)
     loc = filters.location_match(needle)
     box = filters.box_match(*filters.FEED_BOX)
-    flags = (posts.groupBy("id").agg(
-        F.max(kw.cast("int")).alias("kw"), F.max(loc.cast("int")).alias("loc"),
-        F.max((kw & loc).cast("int")).alias("pub"), F.max(box.cast("int")).alias("box")))
-    per_post = flags.agg(F.count(F.lit(1)).alias("posts"), F.sum("kw").alias("keyword_pass"),
-                         F.sum("loc").alias("location_pass"), F.sum("pub").alias("published"),
-                         F.sum("box").alias("box_pass"))
-    both = msgs.unionByName(per_post, allowMissingColumns=True)
-    totals = both.agg(*[F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in STAGES])
+    per_id = flagged.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(kw.cast("int")).alias("kw"),
+        F.max(loc.cast("int")).alias("loc"), F.max((kw & loc).cast("int")).alias("pub"),
+        F.max(box.cast("int")).alias("box"))
+    is_post = F.col("id").isNotNull() & (F.col("id") != 0)
+
+    def posts_with(flag):
+        return F.sum(F.when(is_post, F.col(flag)).otherwise(0))
+    totals = per_id.agg(
+        F.sum("n").alias("messages"),
+        F.sum(F.when(F.col("id").isNull(), F.col("n")).otherwise(0)).alias("not_json"),
+        F.sum(F.when(F.col("id") == 0, F.col("n")).otherwise(0)).alias("control"),
+        F.count(F.when(is_post, 1)).alias("posts"),
+        posts_with("kw").alias("keyword_pass"), posts_with("loc").alias("location_pass"),
+        posts_with("pub").alias("published"), posts_with("box").alias("box_pass"))
+    totals = totals.select(*[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in STAGES])
     stacked = ", ".join(f"'{s}', {s}" for s in STAGES)
     return totals.selectExpr(f"stack({len(STAGES)}, {stacked}) as (stage, count)")
 
