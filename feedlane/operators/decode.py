@@ -23,20 +23,40 @@ def _with_parsed(df: DataFrame, value_col: str = "value") -> DataFrame:
             .withColumn("_is_object", is_json_object(value_col, F.col("_parsed"))))
 
 
+def parse_feed(feed: DataFrame) -> DataFrame:
+    """Feed messages with the parsed post (``_parsed``) and the ``_is_object`` flag."""
+    return _with_parsed(feed)
+
+
+def posts_of(parsed: DataFrame, keep: tuple[str, ...] = ("received_at",)) -> DataFrame:
+    """Flat posts from a parsed feed (see ``parse_feed``)."""
+    cols = post_columns(F.col("_parsed"))
+    return (parsed.filter("_is_object")
+            .select("msg_id", *[cols[c].alias(c) for c in POST_COLUMNS[1:]],
+                    *[F.col(k) for k in keep]))
+
+
+def quarantine_of(parsed: DataFrame) -> DataFrame:
+    """Unusable messages of a parsed feed, with the first reason that applies."""
+    p = F.col("_parsed")
+    reason = (F.when(~F.col("_is_object"), "not_json")
+               .when(p["id"].isNull(), "no_id")
+               .when(p["user"].isNull(), "no_user")
+               .when(p["user"]["location"].isNull(), "no_location"))
+    return (parsed.select("msg_id", reason.alias("reason"), "value")
+                  .filter(F.col("reason").isNotNull()))
+
+
 def decode_feed(feed: DataFrame, keep: tuple[str, ...] = ("received_at",)) -> Decoded:
     """Decode feed messages into flat posts; values that are not one JSON object are rejects.
 
     ``keep`` names input columns carried along (``received_at`` by default,
     which the first/latest-message queries order by).
     """
-    parsed = _with_parsed(feed)
-    cols = post_columns(F.col("_parsed"))
-    rows = (parsed.filter("_is_object")
-            .select("msg_id", *[cols[c].alias(c) for c in POST_COLUMNS[1:]],
-                    *[F.col(k) for k in keep]))
+    parsed = parse_feed(feed)
     rejects = (parsed.filter(~F.col("_is_object"))
                .select("msg_id", "value", F.lit("not_json").alias("reason")))
-    return Decoded(rows, rejects)
+    return Decoded(posts_of(parsed, keep), rejects)
 
 
 def json_decode(feed: DataFrame) -> Decoded:
@@ -47,14 +67,7 @@ def json_decode(feed: DataFrame) -> Decoded:
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Messages that are not usable posts, with the first reason that applies."""
-    parsed = _with_parsed(feed)
-    p = F.col("_parsed")
-    reason = (F.when(~F.col("_is_object"), "not_json")
-               .when(p["id"].isNull(), "no_id")
-               .when(p["user"].isNull(), "no_user")
-               .when(p["user"]["location"].isNull(), "no_location"))
-    return (parsed.select("msg_id", reason.alias("reason"), "value")
-                  .filter(F.col("reason").isNotNull()))
+    return quarantine_of(parse_feed(feed))
 
 
 def message_decode(records: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from feedlane.functions import codecs
 from feedlane.functions import text as TX
 from feedlane.functions.posts import created_at_ts, interval_end_ms
 from feedlane.operators import filters
-from feedlane.operators.decode import decode_feed, decode_topic_posts, feed_quarantine
+from feedlane.operators.decode import decode_feed, decode_topic_posts, parse_feed, posts_of, quarantine_of
 from feedlane.operators.keyed import with_row_key
 from feedlane.operators.sessions import user_sessions
 from feedlane.schemas import POST_COLUMNS
@@ -84,11 +84,10 @@ def start_feed_decode(feed: DataFrame, posts_path: str, quarantine_path: str,
                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Decode the feed into a posts table and a quarantine table, once per message."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        rows = decode_feed(df, keep=()).rows.select(*POST_COLUMNS)
-        write_batch(_with_batch(rows, batch_id), posts_path)
-        write_batch(_with_batch(feed_quarantine(df), batch_id), quarantine_path)
-        df.unpersist()
+        parsed = parse_feed(df).persist()
+        write_batch(_with_batch(posts_of(parsed, keep=()), batch_id), posts_path)
+        write_batch(_with_batch(quarantine_of(parsed), batch_id), quarantine_path)
+        parsed.unpersist()
     return _start(feed, checkpoint, batch, trigger)
 
 
