@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlane.functions import text as T
@@ -60,18 +60,20 @@ def frequent_items(items: DataFrame, support: float, error: float) -> DataFrame:
     when their estimate clears ``support - error``, and the estimate is
     centred by half the bound, so reported counts lie within error*N of the
     truth, every item above ``support`` is reported and none below
-    ``support - 2*error`` is.
+    ``support - 2*error`` is.  The total N is one number read on the driver;
+    the small summaries (at most k rows per partition) stay persisted
+    between that read and the merge, so the items are scanned once.
     """
     k = int(1 / error) + 1
     summary = items.select(F.col(items.columns[0]).alias("item")).mapInPandas(
-        _misra_gries(k), "item string, count long, n long")
-    merged = summary.groupBy("item").agg(F.sum("count").alias("count"),
-                                         F.sum("n").alias("items"))
-    est = merged.withColumn("total", F.sum("items").over(Window.partitionBy()))
-    est = est.withColumn("bound", F.col("total") / F.lit(k + 1))
-    return (est.filter(F.col("item").isNotNull()
-                       & (F.col("count") >= (support - error) * F.col("total")))
-            .select(F.col("item"), (F.col("count") + F.col("bound") / 2).alias("estimate")))
+        _misra_gries(k), "item string, count long, n long").persist()
+    total = summary.agg(F.sum("n")).first()[0] or 0
+    bound = total / (k + 1)
+    merged = (summary.filter(F.col("item").isNotNull())
+              .groupBy("item").agg(F.sum("count").alias("count")))
+    found = (merged.filter(F.col("count") >= (support - error) * total)
+             .select("item", (F.col("count") + F.lit(bound / 2)).alias("estimate")))
+    return found
 
 
 def top_hashtags_approx(decoded: DataFrame, support: float = 0.0075,
