@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlane.functions import lines
 from feedlane.functions import text as T
 from feedlane.functions.posts import created_at_ts, is_json_object, post_columns, with_parsed_post
-from feedlane.operators import filters
+from feedlane.operators import filters, scan
 from feedlane.operators.archive import with_batch_ms
 
 STAGES = ["messages", "not_json", "control", "posts", "keyword_pass",
@@ -61,16 +61,18 @@ def latency_rows(decoded: DataFrame) -> DataFrame:
                     (F.unix_millis("received_at") - F.unix_millis(created)).alias("latency_ms")))
 
 
-def ingest_latency_stats(decoded: DataFrame) -> DataFrame:
+def ingest_latency_stats(decoded: DataFrame, block_ms: int = 1000) -> DataFrame:
     """Per day: messages, exact nearest-rank p50 and p95, and the maximum latency.
 
-    Latencies are first counted per distinct (day, value), so the ordered
-    pass that finds the ranks runs over distinct values, not messages.
+    Latencies are counted per distinct (day, value) first; the cumulative
+    count that locates each rank is a blocked scan over those values
+    (blocks of ``block_ms`` of latency), so one day never lands in one task.
     """
     counts = latency_rows(decoded).groupBy("day", "latency_ms").agg(F.count(F.lit(1)).alias("c"))
-    day = Window.partitionBy("day")
-    cum = F.sum("c").over(day.orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = counts.withColumn("cum", cum).withColumn("n", F.sum("c").over(day))
+    counts = counts.withColumn("_block", F.floor(F.col("latency_ms") / F.lit(block_ms)))
+    cum = scan.running_sum(counts, ["day"], ["latency_ms"], "_block", "c", "cum")
+    totals = counts.groupBy("day").agg(F.sum("c").alias("n"))
+    ranked = cum.join(totals, "day")
 
     def nearest_rank(pct):
         return F.min(F.when(F.col("cum") * 100 >= F.col("n") * pct, F.col("latency_ms")))
