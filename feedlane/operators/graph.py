@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlane.functions import text as T
 from feedlane.operators.posts import latest_user_profile
+from feedlane.session import checkpoint_root
 
 
 def mention_posts(decoded: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
@@ -67,6 +68,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     the edge set is checkpointed to the shared checkpoint folder every
     round so lineage stays short.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
         .filter(F.col("a") != F.col("b")).distinct().checkpoint()
     for _ in range(max_rounds):
@@ -97,6 +99,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     each iteration.
     """
     spark = edges.sparkSession
+    checkpoint_root(spark)
     e = edges.select("src", "dst").distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
