@@ -380,9 +380,10 @@ def start_keyed_upsert(records: DataFrame, table_path: str, rejects_path: str,
                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert each non-empty micro-batch into the keyed table, once and whole."""
     def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
         if df.isEmpty():
+            df.unpersist()
             return
-        df = df.persist()
         rows, rejects = keyed_batch(df)
         write_batch(_with_batch(reduce_batch(rows), batch_id), table_path)
         write_batch(_with_batch(rejects, batch_id), rejects_path)
