@@ -96,7 +96,7 @@ POST_JSON = T.StructType([
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
-# Flat, typed post row produced by decoding; the contract of every reader.
+# Flat, typed post row produced by decoding: the columns every decoder returns.
 POST_COLUMNS = [
     "msg_id", "id", "text", "lang", "user_id", "user_name", "screen_name",
     "location", "followers", "lon", "lat", "created_at",
