@@ -5,17 +5,21 @@ With a Kafka connector on the classpath the topic is a Kafka topic (format
 columns as Spark's Kafka source, so every consumer works unchanged on both.
 The file route assigns partitions by a hash of the key (Spark's xxhash64,
 not Kafka's murmur2) and offsets that are unique and increasing within a
-partition but not contiguous.
+partition but not contiguous; each publish records the next free offset in
+a marker file, observed during the write, so no publish rescans the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane.schemas import TOPIC_RECORDS
 from feedlane.sources import fs
 
+# High-water marks of the file log: one marker per publish, named by the next free offset.
+NEXT_OFFSET = "_NEXT_OFFSET-"
+
 
 def publish(records: DataFrame, target: str, topic: str, key: Column, value: Column,
             timestamp: Column | None = None, headers: Column | None = None,
@@ -34,10 +38,8 @@ def publish(records: DataFrame, target: str, topic: str, key: Column, value: Col
          .options(**(options or {})).save())
         return
     spark = records.sparkSession
-    base = 0
-    if fs.exists(spark, target):
-        top = spark.read.parquet(target).agg(F.max("offset")).first()[0]
-        base = 0 if top is None else int(top) + 1
+    marks = fs.list_names(spark, target, NEXT_OFFSET)
+    base = int(marks[-1][len(NEXT_OFFSET):]) if marks else 0
     ts = F.col("timestamp") if timestamp is not None else F.current_timestamp()
     log = out.select(
         "key", "value", F.lit(topic).alias("topic"),
@@ -45,7 +47,11 @@ def publish(records: DataFrame, target: str, topic: str, key: Column, value: Col
         (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
         ts.alias("timestamp"), F.lit(0).alias("timestampType"),
         *(["headers"] if headers is not None else []))
-    log.write.mode("append").parquet(target)
+    seen = Observation("published")
+    log.observe(seen, F.max("offset").alias("top")).write.mode("append").parquet(target)
+    top = seen.get.get("top")
+    if top is not None:
+        fs.write_text_atomically(spark, f"{target}/{NEXT_OFFSET}{int(top) + 1:019d}", "")
 
 
 def read_topic(spark: SparkSession, source: str, topic: str | None = None, fmt: str = "parquet",
