@@ -98,3 +98,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = work_dir(spark, "warc")
     write_archive(spark.read.parquet(f"{root}/pages.parquet"), folder)
     return read_index(spark, folder)
+
+
+#: What archived_pages returns, in DuckDB SQL over the table ``pages``.
+ARCHIVED_PAGES_SQL = """
+with payloads as (select page_id, encode(coalesce(html, '')) as payload from pages),
+measured as (select page_id, octet_length(payload) as payload_bytes, sha256(payload) as payload_digest from payloads),
+firsts as (select *, min(page_id) over (partition by payload_digest) as first from measured)
+select page_id, payload_bytes::bigint as payload_bytes, payload_digest,
+       case when payload_bytes >= 100 and first <> page_id then 'revisit' else 'response' end as record_type,
+       case when payload_bytes >= 100 and first <> page_id then first end as refers_to
+from firsts
+"""

@@ -39,6 +39,13 @@ class Words(NamedTuple):
         """Hashes of the byte ranges [starts, ends)."""
         return mix((self.sums[ends] - self.sums[starts]) * _powers(len(self.sums))[1][starts])
 
+    def run(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hashes of the word sequences first..last-1."""
+        up, down = _powers(len(self.hashes) + 1)
+        sums = np.zeros(len(self.hashes) + 1, np.uint64)
+        np.cumsum(self.hashes * up[:len(self.hashes)], out=sums[1:])
+        return mix((sums[last] - sums[first]) * down[first])
+
     def text(self, first: int, last: int) -> list[str]:
         """The words first..last-1 themselves."""
         return [self.data[s:e].tobytes().decode("utf-8", "replace")
