@@ -59,29 +59,32 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lower.unionByName(own).filter(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) with the smallest node id of each component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     turn every component into a star around its smallest node in
     O(log^2 n) rounds.  Each round is a few keyed aggregations and joins;
     the edge set is checkpointed to the shared checkpoint folder every
-    round so lineage stays short.
+    round so lineage stays short.  The rounds end when one changes nothing.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
         .filter(F.col("a") != F.col("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
+    before = None
+    while (now := _fingerprint(e)) != before:
+        before = now
+        e = _small_star(_large_star(e)).checkpoint()
     d = _both_ways(e)
     return d.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("component")) \
         .select(F.col("u").alias("node"), "component")
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """The number of edges and a sum of their hashes: equal for equal edge sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def mention_graph_components(decoded: DataFrame) -> DataFrame:
     edges = mention_edges(decoded).select(F.col("src").alias("a"), F.col("dst").alias("b"))
     comp = connected_components(edges)
