@@ -6,6 +6,7 @@ import bisect
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -46,12 +47,18 @@ class WordIds:
                 yield b"".join(map(self.ids.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """One encoder for all tasks of a worker process, so each meets a filled cache."""
+    return WordIds(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's ids plus ``end_id``, cut only where longer than ``capacity``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = WordIds(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_ids(tokenizer_json), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
