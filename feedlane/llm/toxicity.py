@@ -154,17 +154,17 @@ def score_severity(docs: DataFrame, model: Severity | None) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             severity, toxic = np.zeros(len(batch)), np.zeros(len(batch), dtype=bool)
-            for row, end, raw, offsets in slices(batch.column(0)) if shared.value else ():
+            for row, end, raw, offsets in slices(batch.column("text")) if shared.value else ():
                 owner, value = text_features(raw, offsets, shared.value.features)
                 column = np.searchsorted(shared.value.features, value)
                 above = shared.value.above(np.bincount(owner, shared.value.weights[column], end - row))
                 severity[row:end], toxic[row:end] = above.sum(1), above[:, 0] >= 0.5
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(severity), pa.array(toxic)],
-                                             names=[*batch.schema.names[1:], "severity", "toxic"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(severity), pa.array(toxic)],
+                                             names=[*batch.schema.names, "severity", "toxic"])
 
-    kept = docs.drop("severity", "toxic")
+    kept = docs.drop("severity", "toxic").withColumn("text", F.col("text").cast("string"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.select(F.col("text").cast("string").alias("_text"), "*").mapInArrow(score, f"{fields}, severity double, toxic boolean")
+    return kept.mapInArrow(score, f"{fields}, severity double, toxic boolean")
 
 
 def graded_documents(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
