@@ -29,9 +29,9 @@ def utf8_bytes(col: Column | str) -> Column:
 
 
 def utf8_text(col: Column | str) -> Column:
-    """Bytes decoded as UTF-8 text."""
+    """Bytes decoded as UTF-8 text; null where they are not valid UTF-8."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.decode(c, "UTF-8")
+    return F.try_validate_utf8(c.cast("string"))
 
 
 def upper_hex(col: Column | str) -> Column:

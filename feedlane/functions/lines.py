@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Two leading fields, one trailing field, the rest is the location.
 LOSSLESS_PATTERN = r"(?s)^([^,]*),([^,]*),(.*),([^,]*)\z"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def encode_line(id_col: Column, lang: Column, location: Column,

@@ -64,10 +64,16 @@ def post_columns(parsed: Column) -> dict[str, Column]:
     }
 
 
+CREATED_AT = (r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} [0-9]{2} "
+              r"[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z")
+
+
 def created_at_ts(created_at: Column | str) -> Column:
     """Read ``Tue Mar 05 03:04:05 +0000 2024`` as a UTC timestamp; null when unreadable."""
     c = F.col(created_at) if isinstance(created_at, str) else created_at
-    return F.try_to_timestamp(F.substring(c, 5, 1 << 20), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    # Spark reads no day names, so the whole text is checked before that part is cut off.
+    return F.when(c.rlike(CREATED_AT),
+                  F.try_to_timestamp(F.substring(c, 5, 1 << 20), F.lit("MMM dd HH:mm:ss Z yyyy")))
 
 
 def epoch_ms(ts: Column | str) -> Column:

@@ -12,7 +12,7 @@ BATCH_DIR_PATTERN = r"(?:^|/)(?:record-|batch_ms=)([0-9]+)(?:/|$)"
 
 
 def batch_ms_of(dir_col) -> F.Column:
-    return F.regexp_extract(dir_col, BATCH_DIR_PATTERN, 1).cast("bigint")
+    return F.regexp_extract(dir_col, BATCH_DIR_PATTERN, 1).try_cast("bigint")
 
 
 def with_batch_ms(archive: DataFrame) -> DataFrame:

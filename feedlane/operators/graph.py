@@ -98,7 +98,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/outdeg(u) + dangling/N).
     Since ranks sum to 1, the uniform part equals (1 - d*S)/N with S the
     rank mass flowing along edges, so one scalar per iteration suffices.
-    Iterates until the L1 change is below ``tol``; ranks are checkpointed
+    Iterates until the L1 change is below ``tol`` and fails if ``max_iter``
+    iterations do not get there; ranks are checkpointed
     each iteration.
     """
     spark = edges.sparkSession
@@ -127,6 +128,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         s = stats["s"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iter} iterations")
     return ranks.select(F.col("node").alias("user_id"), "rank")
 
 
