@@ -195,14 +195,14 @@ def test_repeated_passages_stay_once(spark):
 
 
 def test_model_probabilities_sum_to_one_and_tell_junk(spark):
-    docs = spark.createDataFrame([(i, prose(i, 50 + i * 37 % 500), "xx") for i in range(200)] + [(300, "QZ&&&%%%$$$ " * 20, "xx"), (301, None, None), (302, prose(302, 600), None)],
+    docs = spark.createDataFrame([(i, prose(i, 50 + i * 37 % 500), "xx") for i in range(500)] + [(600, "QZ&&&%%%$$$ " * 20, "xx"), (601, None, None), (602, prose(602, 600), None)],
                                  "doc_id long, text string, lang string")
-    tables = quality.model_tables(quality.count_grams(docs.filter("doc_id < 100")))
+    tables = quality.model_tables(quality.count_grams(docs.filter("doc_id < 400")))
     p = np.exp(quality.log_probabilities([(a.toArrow(), b.toArrow()) for a, b in tables]).astype(float))
     assert p.reshape(-1, 64).sum(1) == pytest.approx(1, abs=1e-3)
-    got = {r.doc_id: r.kept for r in quality.quality_scores(docs, docs.filter("doc_id < 100").select("doc_id")).collect()}
-    assert np.mean([got[i] for i in range(100, 200)]) > 0.9
-    assert not got[300] and not got[301] and got[302]
+    got = {r.doc_id: r.kept for r in quality.quality_scores(docs, docs.filter("doc_id < 400").select("doc_id")).collect()}
+    assert np.mean([got[i] for i in range(400, 500)]) > 0.9
+    assert not got[600] and not got[601] and got[602]
 
 
 def test_contamination_equals_brute_force(spark):
