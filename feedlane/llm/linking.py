@@ -11,16 +11,16 @@ from feedlane.llm.staging import staged
 from feedlane.operators.graph import connected_components
 
 #: Buckets go on to be compared in full once that takes so few pairs per member.
-PAIRS_PER_MEMBER = 2
+PAIRS_PER_MEMBER = 0.25
 #: ... or once a round confirms a smaller share of its comparisons than this.
-FRUITFUL = 0.2
+FRUITFUL = 0.1
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], common: int = 1) -> DataFrame:
     """(node, component) of every node that a verified link joins to another.
 
     ``members`` holds (bucket, node); nodes that share a bucket may be alike.
-    ``verify`` takes distinct pairs (a, b) and returns those that are.
+    Like nodes share at least ``common`` buckets.  ``verify`` takes distinct pairs (a, b) and returns those that are.
 
     In each round every bucket names one member, and the others are compared with it
     alone.  Groups found so far count as one, so a bucket whose members are all in one
@@ -44,7 +44,8 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
         if last:
             other = open_rows.select("bucket", F.col("node").alias("b"), F.col("component").alias("c"))
             pairs = (open_rows.join(other, "bucket").filter(F.col("component") < F.col("c"))
-                     .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
+                     .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+                     .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= common))
         else:
             order = F.xxhash64(F.lit(turn), "node") if turn else F.col("node")
             named = open_rows.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "node", "component")).alias("m"))

@@ -18,6 +18,9 @@ SIMILARITY = 0.8
 #: Coordinates of a signature: BANDS bands of ROWS.  A pair at similarity 0.8 agrees in
 #: no band with a probability of (1 - 0.8**4)**24, three in a million.
 BANDS, ROWS = 24, 4
+#: Bands a pair has to share before its texts are compared: at similarity 0.8 ten are
+#: expected, and fewer than two happen once in 18,000 pairs.
+COMMON_BANDS = 2
 
 SIGNED = "doc_id long, node long, check long, size long, bands array<long>, elements binary"
 
@@ -158,7 +161,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
                                                       F.first("bands").alias("bands")), "text-classes")
     members = classes.select(F.posexplode("bands").alias("band", "value"), "node").select(
         F.xxhash64("band", "value").alias("bucket"), "node")
-    groups = linked_groups(members, lambda pairs: similar_pairs(pairs, told, least))
+    groups = linked_groups(members, lambda pairs: similar_pairs(pairs, told, least), COMMON_BANDS)
     named = classes.select("node", "check", "class_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("class_id").alias("group_id"))
