@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlane.llm.staging import staged
@@ -14,13 +14,18 @@ from feedlane.operators.graph import connected_components
 PAIRS_PER_MEMBER = 0.25
 #: ... or once a round confirms a smaller share of its comparisons than this.
 FRUITFUL = 0.1
+#: ... or links so few of the members that are still open.
+WORTHWHILE = 0.01
 
 
-def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame], common: int = 1) -> DataFrame:
+def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
+                  verify: Callable[[DataFrame], DataFrame], common: int = 1) -> DataFrame:
     """(node, component) of every node that a verified link joins to another.
 
-    ``members`` holds (bucket, node); nodes that share a bucket may be alike.
-    Like nodes share at least ``common`` buckets.  ``verify`` takes distinct pairs (a, b) and returns those that are.
+    ``members`` holds (bucket, node, mark); nodes that share a bucket may be alike.
+    Like nodes share at least ``common`` buckets, and ``near`` holds for their marks, which
+    drops chance pairs before they are stored.  ``verify`` takes distinct pairs (a, b) and
+    returns those that are alike.
 
     In each round every bucket names one member, and the others are compared with it
     alone.  Groups found so far count as one, so a bucket whose members are all in one
@@ -30,7 +35,7 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     link is lost.
     """
     spark = members.sparkSession
-    members = members.select("bucket", "node")
+    members = members.select("bucket", "node", "mark")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     open_rows = staged(members.join(shared, "bucket").withColumn("component", F.col("node")), "open-buckets")
     edges, tried, turn, fruitful = None, None, 0, True
@@ -42,14 +47,14 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
             break
         last = pairs <= PAIRS_PER_MEMBER * rows or not fruitful
         if last:
-            other = open_rows.select("bucket", F.col("node").alias("b"), F.col("component").alias("c"))
-            pairs = (open_rows.join(other, "bucket").filter(F.col("component") < F.col("c"))
+            other = open_rows.select("bucket", F.col("node").alias("b"), F.col("component").alias("c"), F.col("mark").alias("m"))
+            pairs = (open_rows.join(other, "bucket").filter((F.col("component") < F.col("c")) & near(F.col("mark"), F.col("m")))
                      .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
                      .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= common))
         else:
             order = F.xxhash64(F.lit(turn), "node") if turn else F.col("node")
-            named = open_rows.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "node", "component")).alias("m"))
-            pairs = (open_rows.join(named, "bucket").filter(F.col("component") != F.col("m.component"))
+            named = open_rows.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "node", "component", "mark")).alias("m"))
+            pairs = (open_rows.join(named, "bucket").filter((F.col("component") != F.col("m.component")) & near(F.col("mark"), F.col("m.mark")))
                      .select(F.least("node", "m.node").alias("a"), F.greatest("node", "m.node").alias("b"), "node",
                              F.col("m.o").alias("o")))
             if not turn:  # most buckets of a group name the same member: one comparison each will do
@@ -63,10 +68,10 @@ def linked_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
         edges = found if edges is None else edges.unionByName(found)
         if last:
             break
-        fruitful = found.count() >= FRUITFUL * pairs.count()
+        fruitful = found.count() >= max(FRUITFUL * pairs.count(), WORTHWHILE * rows)
         groups = connected_components(edges)
-        open_rows = open_rows.select("bucket", "node").join(groups, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component"))
+        open_rows = open_rows.select("bucket", "node", "mark").join(groups, "node", "left").select(
+            "bucket", "node", "mark", F.coalesce("component", "node").alias("component"))
         several = open_rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
             .filter("x < y").select("bucket")
         open_rows = staged(open_rows.join(several, "bucket"), "open-buckets")

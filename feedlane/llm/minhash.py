@@ -137,11 +137,9 @@ def similar_pairs(pairs: DataFrame, signed: DataFrame, least: float) -> DataFram
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"])
 
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = staged(signed.select("node", "size", "elements").join(needed, "node", "left_semi").dropDuplicates(["node"]), "sets")
-    one, two = (sets.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("elements").alias(f"of_{c}")) for c in "ab")
-    near = (pairs.join(one.select("a", "size_a"), "a").join(two.select("b", "size_b"), "b")
-            .filter(F.least("size_a", "size_b") >= least * F.greatest("size_a", "size_b")).select("a", "b"))
-    return near.join(one, "a").join(two, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+    sets = staged(signed.select("node", "elements").join(needed, "node", "left_semi").dropDuplicates(["node"]), "sets")
+    one, two = (sets.select(F.col("node").alias(c), F.col("elements").alias(f"of_{c}")) for c in "ab")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -159,9 +157,10 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     told = signed.filter("size > 0")
     classes = staged(told.groupBy("node", "check").agg(F.min("doc_id").alias("class_id"), F.min("size").alias("size"),
                                                       F.first("bands").alias("bands")), "text-classes")
-    members = classes.select(F.posexplode("bands").alias("band", "value"), "node").select(
-        F.xxhash64("band", "value").alias("bucket"), "node")
-    groups = linked_groups(members, lambda pairs: similar_pairs(pairs, told, least), COMMON_BANDS)
+    members = classes.select(F.posexplode("bands").alias("band", "value"), "node", "size").select(
+        F.xxhash64("band", "value").alias("bucket"), "node", F.col("size").alias("mark"))
+    groups = linked_groups(members, lambda x, y: F.least(x, y) >= least * F.greatest(x, y),
+                           lambda pairs: similar_pairs(pairs, told, least), COMMON_BANDS)
     named = classes.select("node", "check", "class_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("class_id").alias("group_id"))

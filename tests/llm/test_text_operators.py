@@ -126,8 +126,8 @@ def test_lines_like_an_earlier_one_go(spark):
 def test_simhash_is_the_majority_of_word_hashes(spark):
     from pyspark.sql import functions as F
     text = " ".join(f"word{i}" for i in range(33))
-    table = spark.createDataFrame([(1, "k", 0, text)], "doc_id long, text_key string, i int, line string")
-    hashes = table.select(F.transform(F.split("line", " "), lambda w: F.xxhash64(w))).first()[0]
+    table = spark.createDataFrame([(1, "k", text)], "doc_id long, text_key string, text string")
+    hashes = table.select(F.transform(F.split("text", " "), lambda w: F.xxhash64(w))).first()[0]
     expected = sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) * 2 > len(hashes))
     assert lines.with_simhash(table).first().sim & ((1 << 64) - 1) == expected
 
