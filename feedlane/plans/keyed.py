@@ -12,7 +12,7 @@ from feedlane.plans.common import scratch, table
 from feedlane.sources import archive as archive_files
 from feedlane.sources.batch_tables import ensure_table, latest_per_key, write_batch
 from feedlane.sources.views import view_query
-from feedlane.streaming.jobs import KEYED_ROWS, read_keyed_table
+from feedlane.streaming.jobs import KEYED_BATCH, KEYED_ROWS, keyed_batch, read_keyed_table
 
 
 def keyed_table_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -49,55 +49,55 @@ def keyed_table_sql_report(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert topic records into the keyed table in daily batches (batch_id = yyyymmdd).
+def upsert_days(records: DataFrame, table_path: str, rejects_path: str) -> None:
+    """Write topic records into a keyed table, one batch per UTC day.
 
-    Each day's batch is reduced to one row per row key and written whole to
-    its own partition; the table's row per key is the greatest
-    (batch_id, partition, offset), so replays change nothing.
+    Writing a day again replaces that day's batch of this writer and nothing else, so
+    ``records`` has to hold each of its days whole.
     """
-    work = scratch(spark, "keyed_upsert")
-    table_path, rejects_path = f"{work}/keyed", f"{work}/rejects"
-    ensure_table(spark, table_path, KEYED_ROWS)
-    records = table(spark, root, "topic_records").withColumn(
-        "batch_id", F.date_format("timestamp", "yyyyMMdd").cast("bigint"))
-    rows, rejects = keyed_batch_with_batch(records)
-    per_batch = latest_per_key(rows, ["batch_id", "row_key"], ["partition", "offset"],
-                               ["partition", "offset", "id", "lang", "location"])
-    write_batch(per_batch, table_path)
-    write_batch(rejects, rejects_path)
-    out = read_keyed_table(spark, table_path)
-    return out.select("row_key", "id", "lang", "location", F.col("batch_id").cast("int").alias("batch_id"),
-                      "partition", "offset")
-
-
-def keyed_batch_with_batch(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    decoded = decode.decode_topic_posts(records, keep=("batch_id", "partition", "offset"))
-    return keyed.with_row_key(decoded.rows).rows, decoded.rejects
-
-
-def archive_to_keyed_backfill(spark: SparkSession, root: str, batch_id: int = 0) -> DataFrame:
-    """Load archived lines into the keyed table as one backfill batch.
-
-    Lines are decoded losslessly; unreadable lines and lines without a lang or
-    location go to a rejects table.  The backfill overwrites its own batch
-    partition, so loading the archive again changes nothing.
+    ensure_table(records.sparkSession, table_path, KEYED_ROWS, KEYED_BATCH)
+    rows, rejects = keyed_batch(records)
+    per_day = latest_per_key(rows, ["day", "row_key"], ["partition", "offset"],
+                             ["partition", "offset", "id", "lang", "location"])
+    for part, path in ((per_day, table_path), (rejects, rejects_path)):
+        batches = part.withColumn("writer", F.lit("daily")).withColumn("batch_id", F.col("day").cast("bigint"))
+        write_batch(batches.hint("rebalance", "batch_id"), path, KEYED_BATCH)
+
+
+def backfill_lines(lines: DataFrame, table_path: str, rejects_path: str) -> None:
+    """Write archived lines into a keyed table, one batch per UTC day of their folders.
+
+    Unreadable lines and lines without a lang or location go to the rejects.  Writing a
+    day again replaces the backfill of that day alone.
     """
-    work = scratch(spark, "archive_to_keyed_backfill")
-    table_path = f"{work}/keyed"
-    ensure_table(spark, table_path, KEYED_ROWS)
-    lines = table(spark, root, "archive_lines").withColumn("partition", F.lit(-1)) \
-        .withColumn("offset", F.col("line_no").cast("bigint"))
-    decoded = decode.decode_lines_lossless(lines, keep=("partition", "offset"))
+    ensure_table(lines.sparkSession, table_path, KEYED_ROWS, KEYED_BATCH)
+    sent = F.timestamp_millis(F.regexp_extract("dir_name", r"([0-9]+)\z", 1).try_cast("bigint"))
+    dated = lines.select("value", F.coalesce(F.date_format(sent, "yyyyMMdd").cast("int"), F.lit(0)).alias("day"),
+                         F.lit(-1).alias("partition"), F.col("line_no").cast("bigint").alias("offset"))
+    decoded = decode.decode_lines_lossless(dated, keep=("day", "partition", "offset"))
     keyed_rows = keyed.with_row_key(decoded.rows)
-    rejects = decoded.rejects.unionByName(
-        keyed_rows.rejects.select("partition", "offset", F.lit(None).cast("string").alias("value"),
-                                  "reason"))
-    per_key = latest_per_key(keyed_rows.rows, ["row_key"], ["partition", "offset"],
+    rejects = decoded.rejects.unionByName(keyed_rows.rejects.select(
+        "day", "partition", "offset", F.lit(None).cast("string").alias("value"), "reason"))
+    per_day = latest_per_key(keyed_rows.rows, ["day", "row_key"], ["partition", "offset"],
                              ["partition", "offset", "id", "lang", "location"])
-    write_batch(per_key.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table_path)
-    write_batch(rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{work}/rejects")
-    return read_keyed_table(spark, table_path).select("row_key", "id", "lang", "location")
+    for part, path in ((per_day, table_path), (rejects, rejects_path)):
+        batches = part.withColumn("writer", F.lit("archive")).withColumn("batch_id", F.col("day").cast("bigint"))
+        write_batch(batches.hint("rebalance", "batch_id"), path, KEYED_BATCH)
+
+
+def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert topic records in daily batches; the greatest (day, partition, offset) wins."""
+    work = scratch(spark, "keyed_upsert")
+    upsert_days(table(spark, root, "topic_records"), f"{work}/keyed", f"{work}/rejects")
+    return read_keyed_table(spark, f"{work}/keyed").select(
+        "row_key", "id", "lang", "location", F.col("day").alias("batch_id"), "partition", "offset")
+
+
+def archive_to_keyed_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Load the archived lines into the keyed table."""
+    work = scratch(spark, "archive_to_keyed_backfill")
+    backfill_lines(table(spark, root, "archive_lines"), f"{work}/keyed", f"{work}/rejects")
+    return read_keyed_table(spark, f"{work}/keyed").select("row_key", "id", "lang", "location")
 
 
 def keyed_table_compaction(spark: SparkSession, root: str) -> DataFrame:

@@ -116,7 +116,7 @@ def topic_batch_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
     work = scratch(spark, "topic_keyed_upsert")
-    ensure_table(spark, f"{work}/keyed", jobs.KEYED_ROWS)
+    ensure_table(spark, f"{work}/keyed", jobs.KEYED_ROWS, jobs.KEYED_BATCH)
     _run(jobs.start_keyed_upsert(stream_table(spark, root, "topic_records"), f"{work}/keyed",
                                  f"{work}/rejects", f"{work}/ckpt"))
     return jobs.read_keyed_table(spark, f"{work}/keyed").select("row_key", "id", "lang", "location")

@@ -17,6 +17,7 @@ count late rows in full.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import Future
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -353,49 +354,59 @@ def start_dedup_records(records: DataFrame, path: str, checkpoint: str,
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+#: A keyed table's partitions: who wrote the batch, and its number among that writer's.
+KEYED_BATCH = ("writer", "batch_id")
+#: ``day`` (yyyymmdd) is when a record was sent; it orders the rows of all writers.
 KEYED_ROWS = T.StructType([
+    T.StructField("day", T.IntegerType()),
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("id", T.LongType()), T.StructField("lang", T.StringType()),
     T.StructField("location", T.StringType()), T.StructField("row_key", T.StringType()),
-    T.StructField("batch_id", T.LongType())])
-REJECTS = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("value", T.StringType()), T.StructField("reason", T.StringType()),
-    T.StructField("batch_id", T.LongType())])
+    T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
 def keyed_batch(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode records and key them; returns (keyed rows, rejects)."""
-    decoded = decode_topic_posts(records, keep=("partition", "offset"))
+    """Decode records and key them; returns (keyed rows, rejects), both with the record's day."""
+    dated = records.withColumn("day", F.date_format("timestamp", "yyyyMMdd").cast("int"))
+    decoded = decode_topic_posts(dated, keep=("day", "partition", "offset"))
     return with_row_key(decoded.rows).rows, decoded.rejects
 
 
 def reduce_batch(rows: DataFrame) -> DataFrame:
-    """One row per row key within a batch: the greatest (partition, offset)."""
-    return latest_per_key(rows, ["row_key"], ["partition", "offset"],
-                          ["partition", "offset", "id", "lang", "location"])
+    """One row per row key within a batch: the greatest (day, partition, offset)."""
+    return latest_per_key(rows, ["row_key"], ["day", "partition", "offset"],
+                          ["day", "partition", "offset", "id", "lang", "location"])
 
 
 def start_keyed_upsert(records: DataFrame, table_path: str, rejects_path: str,
                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert each non-empty micro-batch into the keyed table, once and whole."""
+    """Upsert each non-empty micro-batch into the keyed table, once and whole.
+
+    The writer is the query's id, which lives in its checkpoint: a restart replaces its
+    own batches, and a query with a new checkpoint replaces nobody's.
+    """
+    started: Future[str] = Future()
+
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         if df.isEmpty():
             df.unpersist()
             return
         rows, rejects = keyed_batch(df)
-        write_batch(_with_batch(reduce_batch(rows), batch_id), table_path)
-        write_batch(_with_batch(rejects, batch_id), rejects_path)
+        writer = F.lit(started.result())
+        for part, path in ((reduce_batch(rows), table_path), (rejects, rejects_path)):
+            write_batch(_with_batch(part.withColumn("writer", writer), batch_id), path, KEYED_BATCH)
         df.unpersist()
-    return _start(records, checkpoint, batch, trigger)
+    query = _start(records, checkpoint, batch, trigger)
+    started.set_result(f"stream-{query.id}")
+    return query
 
 
 def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed table's current rows: the newest (batch_id, partition, offset) per row key."""
+    """The keyed table's current rows: the newest (day, partition, offset) per row key."""
     rows = _read(spark, table_path, KEYED_ROWS)
-    return latest_per_key(rows, ["row_key"], ["batch_id", "partition", "offset"],
-                          ["id", "lang", "location", "batch_id", "partition", "offset"])
+    return latest_per_key(rows, ["row_key"], ["day", "partition", "offset"],
+                          ["id", "lang", "location", "day", "partition", "offset"])
 
 
 def start_preview(records: DataFrame, counts_path: str, checkpoint: str, num_rows: int = 20,

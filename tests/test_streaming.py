@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlane.plans import reference_sql as R
+from feedlane.plans.keyed import backfill_lines, upsert_days
 from feedlane.sources import archive as archive_files
 from feedlane.sources.batch_tables import ensure_table
 from feedlane.sources.tables import read_table, stream_folder
@@ -76,7 +77,7 @@ def test_archive_across_stop_and_restart(spark, smallest, work):
 def test_keyed_upsert_replay_changes_nothing(spark, smallest, work):
     landing = f"{work}/landing"
     land(spark, smallest, "topic_records", landing, parts=4)
-    ensure_table(spark, f"{work}/keyed", jobs.KEYED_ROWS)
+    ensure_table(spark, f"{work}/keyed", jobs.KEYED_ROWS, jobs.KEYED_BATCH)
     run(jobs.start_keyed_upsert(stream_folder(spark, landing, "topic_records"), f"{work}/keyed",
                                 f"{work}/rejects", f"{work}/ckpt"))
     first = jobs.read_keyed_table(spark, f"{work}/keyed").collect()
@@ -89,6 +90,32 @@ def test_keyed_upsert_replay_changes_nothing(spark, smallest, work):
                 SQL["topic_keyed_upsert"]) is None
 
 
+def test_writers_of_one_keyed_table_keep_each_others_rows(spark, smallest, work):
+    keyed_path, rejects = f"{work}/keyed", f"{work}/rejects"
+    records, archived = (read_table(spark, smallest, t) for t in ("topic_records", "archive_lines"))
+    land(spark, smallest, "topic_records", f"{work}/landing", parts=2)
+    ensure_table(spark, keyed_path, jobs.KEYED_ROWS, jobs.KEYED_BATCH)
+
+    def stream(folder, checkpoint):
+        run(jobs.start_keyed_upsert(stream_folder(spark, folder, "topic_records"), keyed_path, rejects,
+                                    f"{work}/{checkpoint}"))
+
+    def rows():
+        return {tuple(r) for r in jobs.read_keyed_table(spark, keyed_path).collect()}
+
+    stream(f"{work}/landing", "ckpt")
+    streamed = rows()
+    backfill_lines(archived, keyed_path, rejects)
+    both = rows()
+    assert {r[0] for r in streamed} <= {r[0] for r in both}
+    # A new checkpoint that starts with one record counts its batches from 0 again.
+    records.limit(1).write.parquet(f"{work}/one")
+    stream(f"{work}/one", "ckpt-new")
+    upsert_days(records, keyed_path, rejects)
+    backfill_lines(archived, keyed_path, rejects)
+    assert rows() == both
+
+
 @pytest.mark.parametrize("name,start,read,table", [
     ("stream_hashtag_windows", jobs.start_hashtag_windows, jobs.read_hashtag_windows, "feed_messages"),
     ("stream_keyword_windows", jobs.start_keyword_windows, jobs.read_keyword_windows, "feed_messages"),
