@@ -27,9 +27,14 @@ SCANNED_SQL = ("doc_id long, n_words long, text_key string, "
                "regions array<struct<width:int,at:long,words:array<string>>>")
 
 
+def item_words(text: Column) -> Column:
+    """The words of an item, A-Z as a-z."""
+    return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
+
+
 def item_windows(items: DataFrame, size: int) -> DataFrame:
     """(item_id, window): every ``size`` consecutive words, or all words of a shorter item."""
-    words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(WORD), F.lit(0))
+    words = item_words(F.col("text"))
     n = F.size("words")
     starts = F.sequence(F.lit(1), F.greatest(n - size + 1, F.lit(1)))
     return (items.select(F.col("item_id").cast("string").alias("item_id"), words.alias("words")).filter(n > 0)
