@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from feedlane.llm.staging import staged
 from feedlane.llm.words import Words, slices, words_of
 
-#: A run holds as many sentences as it takes to have so many words.
+#: A run holds as many sentences as it takes to have so many words,
 RUN_WORDS = 13
+#: ... and so many at least; one sentence alone is no passage.
+SEVERAL = 2
 
 ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 IS_SPACE = np.isin(np.arange(256), list(b" \t\r\n"))
@@ -30,13 +32,27 @@ def sentences(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def runs(words: Words, starts: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first sentence, sentence after the last, hash) of the shortest run of ``least`` words from each on."""
+    """(first sentence, sentence after the last, hash) of the shortest runs from each sentence on and up to each.
+
+    A run has ``least`` words and SEVERAL sentences with words.  Those from each sentence on
+    leave the end of a passage open where less than a run is left; the one up to its last
+    sentence covers that.
+    """
     bounds = np.append(starts, offsets[-1])
     first = np.searchsorted(words.starts, bounds)
-    end = np.searchsorted(first, first[:-1] + least)
-    doc_end = np.searchsorted(bounds, offsets[np.searchsorted(offsets, starts, "right")])
-    begin = np.flatnonzero((end <= doc_end) & (np.diff(first) > 0))
-    return begin, end[begin], words.run(first[begin], first[end[begin]])
+    told = np.flatnonzero(np.diff(first) > 0)
+    begin, end, doc = first[told], first[told + 1], np.searchsorted(offsets, starts[told], "right")
+    each = np.arange(len(told))
+    last = np.maximum(np.searchsorted(end, begin + least), each + SEVERAL - 1)
+    on = each[last < len(told)]
+    on = on[doc[last[on]] == doc[on]]
+    back = np.minimum(np.searchsorted(begin, end - least, "right") - 1, each - SEVERAL + 1)
+    upto = each[back >= 0]
+    upto = upto[(doc[back[upto]] == doc[upto]) & (last[back[upto]] != upto)]
+    a, z = np.concatenate((on, back[upto])), np.concatenate((last[on], upto))
+    order = np.argsort(a, kind="stable")
+    a, z = a[order], z[order]
+    return told[a], told[z] + 1, words.run(begin[a], end[z])
 
 
 def sentence_runs(docs: DataFrame, least: int) -> DataFrame:
@@ -88,11 +104,11 @@ def without_sentences(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, least: int = RUN_WORDS) -> DataFrame:
     """doc_id, text without repeated passages, n_sentences and n_removed of every document.
 
-    A run is the fewest sentences from one on that hold ``least`` words; case and
-    punctuation do not count.  Of equal runs in the whole table the first, by doc_id and
+    A run is the fewest sentences, SEVERAL at least, from one on or up to one that hold
+    ``least`` words; case and punctuation do not count.  Of equal runs in the whole table the first, by doc_id and
     place, stays; every sentence that another one covers goes.  Rows that repeat both
     doc_id and text count as one document and stay alike; null texts stay null; texts
-    of fewer words have no run and stay.  Other columns are not read.
+    of fewer words or sentences have no run and stay.  Other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))

@@ -194,6 +194,22 @@ def test_repeated_passages_stay_once(spark):
     assert passages.remove_repeats(empty(spark)).count() == 0
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    def sentence(seed, n):
+        return prose(seed, n).replace(".", "") + "."
+
+    for lengths in ([20, 18, 16, 9], [3, 30, 2, 2], [6, 5, 6], [25, 1]):
+        passage = " ".join(sentence(200 + i, n) for i, n in enumerate(lengths))
+        rows = [(1, f"{sentence(1, 15)} {passage} {sentence(2, 15)}"), (2, f"{sentence(3, 15)} {passage} {sentence(4, 15)}"), (3, passage)]
+        got = {r.doc_id: r for r in passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got[1].text == rows[0][1]
+        assert got[2].text == f"{sentence(3, 15)} {sentence(4, 15)}" and got[2].n_removed == len(lengths)
+        assert got[3].text == ""
+    alone = [(i, f"{sentence(i, 15)} {sentence(300, 20)} {sentence(i + 10, 15)}") for i in (1, 2)]
+    got = passages.remove_repeats(spark.createDataFrame(alone, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(alone)
+
+
 def test_model_probabilities_sum_to_one_and_tell_junk(spark):
     docs = spark.createDataFrame([(i, prose(i, 50 + i * 37 % 500), "xx") for i in range(500)] + [(600, "QZ&&&%%%$$$ " * 20, "xx"), (601, None, None), (602, prose(602, 600), None)],
                                  "doc_id long, text string, lang string")
