@@ -123,13 +123,31 @@ def test_lines_like_an_earlier_one_go(spark):
     assert lines.remove_repeated_lines(empty(spark)).count() == 0
 
 
-def test_simhash_is_the_majority_of_word_hashes(spark):
+def test_simhash_is_the_majority_of_piece_hashes(spark):
     from pyspark.sql import functions as F
-    text = " ".join(f"word{i}" for i in range(33))
-    table = spark.createDataFrame([(1, "k", text)], "doc_id long, text_key string, text string")
-    hashes = table.select(F.transform(F.split("text", " "), lambda w: F.xxhash64(w))).first()[0]
-    expected = sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) * 2 > len(hashes))
-    assert lines.with_simhash(table).first().sim & ((1 << 64) - 1) == expected
+    for text in (" ".join(f"word{i}" for i in range(33)) + " of longerwords", "a bc def", " ".join(f"word{i}" for i in range(40000))):
+        table = spark.createDataFrame([(1, "k", text)], "doc_id long, text_key string, text string")
+        counted = [w for w in text.split() if len(w) >= 4] or text.split()
+        pieces = [(at, w[at:end]) for w in counted for at, end in ((0, 3), (3, 6), (6, None)) if w[at:end]]
+        hashes = [r[0] for r in spark.createDataFrame(pieces, "at int, piece string").select(F.xxhash64("at", "piece")).collect()]
+        expected = sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) * 2 > len(hashes))
+        assert lines.with_simhash(table).first().sim & ((1 << 64) - 1) == expected
+
+
+def test_lines_with_one_edit_go_at_every_length(spark):
+    rng, rows, lengths = random.Random(4), [], (3, 5, 8, 12, 20, 28, 40, 100, 400)
+    for n in lengths:
+        for k in range(40):
+            line = prose(1000 * n + k, n).replace(".", "")
+            at = rng.randrange(len(line))
+            while line[at] == " ":
+                at = rng.randrange(len(line))
+            edited = line[:at] + rng.choice(("x", "", line[at] + "x")) + line[at + 1:]  # a letter changed, lost or added
+            rows += [(1000 * n + k, line), (1000000 + 1000 * n + k, edited)]
+    got = {r.doc_id: r.n_removed for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(got[i] for i, _ in rows[::2])
+    found = {n: np.mean([got[1000000 + 1000 * n + k] for k in range(40) if len(dict(rows)[1000 * n + k]) >= 11]) for n in lengths}
+    assert min(found.values()) >= 0.9, found
 
 
 def test_severity_rises_with_abuse_and_holds_on_unseen_texts(spark):
