@@ -7,11 +7,13 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from feedlane.llm.staging import staged
 
 #: Texts are aligned together up to so many characters; one longer text is taken alone.
-SLICE_CHARS = 2 << 20
+SLICE_CHARS = 1 << 19
 #: Chunks a worker remembers the tokens of before it starts anew.
 CACHED_CHUNKS = 400_000
 #: A word with the blanks before it; no token of either side reaches from one into the next.
@@ -64,16 +66,29 @@ class TokenPairs:
         split = [CHUNK.findall(f" {t}") if t else [] for t in texts]
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        first = self.first.encode_batch_fast(new, add_special_tokens=False)
-        second = self.second.encode([c[1:] for c in new], num_threads=1)  # it adds the blank itself
-        for chunk, a, b in zip(new, (e.ids for e in first), second):
-            raw = chunk.encode()
-            same = b"".join(map(self.bytes_a.__getitem__, a)) == raw == b"".join(map(self.bytes_b.__getitem__, b))
-            self.known[chunk] = np.array([*a, *(SECOND | i for i in b)] if same else [BROKEN], "<u4").tobytes()
+        self.learn(list(set().union(*split) - self.known.keys()))
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "<u4") for chunks in split]
         return [i if BROKEN not in i else i[:0] for i in ids]
 
+    def learn(self, new: list[str]) -> None:
+        """Remember the ids of new chunks: for each those of the first side, then of the second."""
+        if not new:
+            return
+        first = [e.ids for e in self.first.encode_batch_fast(new, add_special_tokens=False)]
+        second = self.second.encode([c[1:] for c in new], num_threads=1)  # it adds the blank itself
+        a, b = (np.fromiter(chain.from_iterable(side), "<u4") for side in (first, second))
+        n_a, n_b = (np.cumsum(list(map(len, side))) for side in (first, second))
+        ids = np.empty(len(a) + len(b), "<u4")
+        ids[np.arange(len(a)) + np.repeat(np.append(0, n_b[:-1]), np.diff(n_a, prepend=0))] = a
+        ids[np.arange(len(b)) + np.repeat(n_a, np.diff(n_b, prepend=0))] = b | SECOND
+        data, ends = ids.tobytes(), (4 * (n_a + n_b)).tolist()
+        self.known.update(zip(new, map(data.__getitem__, map(slice, [0, *ends], ends))))
+        for table, side, flat in ((self.bytes_a, first, a), (self.bytes_b, second, b)):
+            if b"".join(map(table.__getitem__, flat.tolist())) != "".join(new).encode():
+                for chunk, own in zip(new, side):
+                    if b"".join(map(table.__getitem__, own)) != chunk.encode():
+                        self.known[chunk] = np.array([BROKEN], "<u4").tobytes()
+
 
 @lru_cache(maxsize=1)
 def token_pairs(byte_json: str, piece_model: bytes) -> TokenPairs:
@@ -101,11 +116,10 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([starts_in_b, starts_in_a[~equal]], ignore_index=True)
 
 
-def group_text(a: pd.DataFrame, b: pd.DataFrame, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes, documents of these) of ``a1,a2|b1;a3|b2``: each group's ids on both sides."""
+def group_text(a: pd.DataFrame, b: pd.DataFrame, ends: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes, documents of these) of ``a1,a2|b1;a3|b2``: each group's ids on both sides, written as in ``table``."""
     groups = [np.searchsorted(ends, x["end"].to_numpy()) for x in (a, b)]
     before = [np.searchsorted(groups[1], groups[0], "left"), np.searchsorted(groups[0], groups[1], "right")]
-    table = digits(1 + max(int(x["id"].max()) for x in (a, b)))
     rows = np.empty((len(a) + len(b), table.shape[1] + 1), np.uint8)
     doc = np.empty(len(rows), np.int64)
     for x, group, skip, mark in zip((a, b), groups, before, b"|;"):
@@ -125,12 +139,11 @@ def aligned_blocks(docs: DataFrame, byte_json: str, piece_model: bytes) -> DataF
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokens, block = token_pairs(byte_json, piece_model), TaskContext.get().partitionId() << 32
         for batch in batches:
-            doc_ids, texts = (c.to_pylist() for c in batch.columns)
-            size = np.cumsum([len(t or "") for t in texts])
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(size // SLICE_CHARS)) + 1):
-                row = aligned([texts[i] for i in part], tokens)
+            size = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+            for start, end in pairwise([0, *(np.flatnonzero(np.diff(size // SLICE_CHARS)) + 1), len(batch)]):
+                doc_ids, texts = (c.to_pylist() for c in batch.slice(start, end - start).columns)
                 block += 1
-                yield pa.RecordBatch.from_pylist([{"block": block, "doc_id": [doc_ids[i] for i in part], **row}], arrow_schema)
+                yield pa.RecordBatch.from_pylist([{"block": block, "doc_id": doc_ids, **aligned(texts, tokens)}], arrow_schema)
 
     array = pa.list_(pa.int64())
     arrow_schema = pa.schema([("block", pa.int64()), ("doc_id", array), *((c, array) for c in COUNTS), ("groups_sha256", pa.list_(pa.string())),
@@ -150,7 +163,7 @@ def aligned(texts: list[str], tokens: TokenPairs) -> dict:
         pairs = overlaps(a, b)
         links = pairs[pairs["end_a"] == pairs["end_b"]].sort_values("end_a")
         ends = links["end_a"].unique()
-        text, of = group_text(a, b, ends)
+        text, of = group_text(a, b, ends, digits(max(map(len, tokens.sizes))))
         bounds = np.searchsorted(of, np.arange(len(texts) + 1))
         for i in np.flatnonzero(np.diff(bounds)):
             digests[i] = hashlib.sha256(text[bounds[i]:bounds[i + 1] - 1]).hexdigest()  # without the last mark
