@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -24,8 +25,11 @@ from feedlane.llm.staging import staged
 SLICE_CHARS = 1 << 19
 #: Chunks a worker remembers the tokens of before it starts anew.
 CACHED_CHUNKS = 400_000
-#: A word with the blanks before it; no token of either side reaches from one into the next.
-CHUNK = re.compile(r" *[^ ]+| +")
+#: A word with the white space before it.  A chunk ends where a blank or line feed follows
+#: something else than white space; no token of either side reaches over that.
+CHUNK = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+#: How byte-level BPE cuts texts into words before it merges bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Marks tokens of the second side, and chunks that do not decode to their own bytes.
 SECOND, BROKEN = 1 << 31, (1 << 32) - 1
 
@@ -46,14 +50,16 @@ class TokenPairs:
 
     def __init__(self, byte_json: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.first = Tokenizer.from_str(byte_json)
-        self.first.encode_special_tokens = True
+        from tiktoken import Encoding
+
+        spec, letters = json.loads(byte_json), byte_of_letter()
+        special = {t["content"] for t in spec["added_tokens"]}
+        self.bytes_a = {i: bytes(map(letters.__getitem__, t)) for t, i in spec["model"]["vocab"].items() if t not in special}
+        merged = [spec["model"]["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+        if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+            raise ValueError("not a plain byte-level BPE whose ids are in the order of its merges")
+        self.first = Encoding("first", pat_str=WORDS, mergeable_ranks={t: i for i, t in self.bytes_a.items()}, special_tokens={})
         self.second = SentencePieceProcessor(model_proto=piece_model)
-        letters = byte_of_letter()
-        vocabulary = self.first.get_vocab(with_added_tokens=False)
-        self.bytes_a = {i: bytes(map(letters.__getitem__, token)) for token, i in vocabulary.items()}
         pieces = map(self.second.id_to_piece, range(self.second.vocab_size()))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
                         for p in pieces]
@@ -74,8 +80,10 @@ class TokenPairs:
         """Remember the ids of new chunks: for each those of the first side, then of the second."""
         if not new:
             return
-        first = [e.ids for e in self.first.encode_batch_fast(new, add_special_tokens=False)]
-        second = self.second.encode([c[1:] for c in new], num_threads=1)  # it adds the blank itself
+        first = list(map(self.first.encode_ordinary, new))
+        # The second side puts a blank before each text: the chunk's own, or one to take off.
+        second = self.second.encode([c[1:] if c[0] == " " else c for c in new], num_threads=1)
+        second = [ids if c[0] == " " else ids[1:] for c, ids in zip(new, second)]
         a, b = (np.fromiter(chain.from_iterable(side), "<u4") for side in (first, second))
         n_a, n_b = (np.cumsum(list(map(len, side))) for side in (first, second))
         ids = np.empty(len(a) + len(b), "<u4")
@@ -83,11 +91,11 @@ class TokenPairs:
         ids[np.arange(len(b)) + np.repeat(n_a, np.diff(n_b, prepend=0))] = b | SECOND
         data, ends = ids.tobytes(), (4 * (n_a + n_b)).tolist()
         self.known.update(zip(new, map(data.__getitem__, map(slice, [0, *ends], ends))))
-        for table, side, flat in ((self.bytes_a, first, a), (self.bytes_b, second, b)):
-            if b"".join(map(table.__getitem__, flat.tolist())) != "".join(new).encode():
-                for chunk, own in zip(new, side):
-                    if b"".join(map(table.__getitem__, own)) != chunk.encode():
-                        self.known[chunk] = np.array([BROKEN], "<u4").tobytes()
+        # The first side gives back every byte.
+        if b"".join(map(self.bytes_b.__getitem__, b.tolist())) != "".join(new).encode():
+            for chunk, own in zip(new, second):
+                if b"".join(map(self.bytes_b.__getitem__, own)) != chunk.encode():
+                    self.known[chunk] = np.array([BROKEN], "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -136,7 +144,6 @@ def aligned_blocks(docs: DataFrame, byte_json: str, piece_model: bytes) -> DataF
     ids with how often each is linked, and for every link in order which of these it is."""
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokens, block = token_pairs(byte_json, piece_model), TaskContext.get().partitionId() << 32
         for batch in batches:
             size = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)

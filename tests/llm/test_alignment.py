@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
 from feedlane.llm import alignment
 
@@ -23,9 +24,11 @@ def vocabularies():
 def expected(rows, vocabularies):
     """Whole texts through both tokenizers, and every pair of tokens compared."""
     tokens = alignment.TokenPairs(*vocabularies)
+    first = Tokenizer.from_str(vocabularies[0])
+    first.encode_special_tokens = True
     found, links = [], Counter()
     for doc_id, text in rows:
-        a = tokens.first.encode(f" {text}", add_special_tokens=False).ids if text else []
+        a = first.encode(f" {text}", add_special_tokens=False).ids if text else []
         b = tokens.second.encode(text) if text else []
         sides = []
         for ids, table in ((a, tokens.bytes_a), (b, tokens.bytes_b)):
@@ -56,7 +59,7 @@ def expected(rows, vocabularies):
 def test_every_pair_of_ends(spark, monkeypatch, vocabularies, chars):
     monkeypatch.setattr(alignment, "SLICE_CHARS", chars)
     texts = [" ".join(WORDS[(i * k) % len(WORDS)] for k in range(1, 9)) for i in range(25)]
-    texts += [None, "", " ", "  two  blanks  ", "\n\ttabs \n", "a▁b", "▁", "x" * 300, "é" * 90, "a\x00b", "the cat", "the cat"]
+    texts += [None, "", " ", "  two  blanks  ", "\n\ttabs \n", "a▁b", "▁", "a\n  b", "a\r\n\nb", "x\t\n y", "};\r\n\r\n  }", "a\x1c b", "a\u3000\n b\n\n c\n", "x" * 300, "é" * 90, "a\x00b", "the cat", "the cat"]
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, "the cat"), (0, texts[0])]
     df = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n_links int").repartition(3)
     found = alignment.align_documents(df, *vocabularies)
