@@ -48,7 +48,7 @@ def lossless_fields(value: Column) -> dict[str, Column]:
     """Invert ``encode_line``; ``matched`` is false when there are fewer than three commas."""
     def group(i):
         return F.regexp_extract(value, LOSSLESS_PATTERN, i)
-    matched = value.rlike(LOSSLESS_PATTERN)
+    matched = F.coalesce(value.rlike(LOSSLESS_PATTERN), F.lit(False))
 
     def null_word(c):
         return F.when(c != "null", c)

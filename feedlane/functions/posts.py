@@ -5,62 +5,68 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlane.schemas import POST_JSON
-
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
-# A message is one JSON object: optional JSON white space, {, ..., }.
+# A message is one JSON object: optional JSON white space, then {.
 OBJECT_START = r"^[ \t\r\n]*\{"
-OBJECT_END = r"\}[ \t\r\n]*$"
 
 
-def parse_post(value: Column | str) -> Column:
-    """Parse a message with the fixed post schema."""
+def parse_message(value: Column | str) -> Column:
+    """A message as the first element of a VARIANT array whose second one is the message's hash.
+
+    The parser stops after one value, whatever follows it; only a message that is one value
+    leaves its hash in second place (see ``is_json_object``).  Null where the array is no JSON.
+    """
     c = F.col(value) if isinstance(value, str) else value
-    return F.from_json(c, POST_JSON, JSON_OPTIONS)
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), F.xxhash64(c).cast("string"), F.lit("]")))
 
 
 def with_parsed_post(df: DataFrame, value: str, out: str = "_parsed") -> DataFrame:
-    """Add the parsed post struct as column ``out``, parsing each message once.
+    """Add the parsed message as column ``out``, parsing each message once.
 
     The parse is materialised by a one-element generator: filters on the
     parsed fields cannot be pushed below it, so the optimizer never copies
     the JSON parse into a filter (which would parse every message again).
     """
-    one = F.array(F.struct(parse_post(value).alias(out)))
+    one = F.array(F.struct(parse_message(value).alias(out)))
     return df.select("*", F.inline(one))
 
 
 def is_json_object(value: Column | str, parsed: Column) -> Column:
     """True when the message is exactly one well-formed JSON object."""
     c = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(
-        c.rlike(OBJECT_START) & c.rlike(OBJECT_END) & parsed.isNotNull()
-        & parsed["_corrupt_record"].isNull(),
-        F.lit(False))
+    return F.coalesce(c.rlike(OBJECT_START) & (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(c)), F.lit(False))
+
+
+def member(parsed: Column, path: str, type_name: str = "string") -> Column:
+    """A member of a parsed message, such as user.name; null when absent, null or of no fitting type."""
+    return F.try_variant_get(parsed, f"$[0].{path}", type_name)
+
+
+def has_user(parsed: Column) -> Column:
+    """True when the message's user is an object."""
+    return member(parsed, "user", "struct<id variant>").isNotNull()
 
 
 def post_columns(parsed: Column) -> dict[str, Column]:
     """Flat post columns with the binding's defaults.
 
     Missing numbers are 0; missing strings are null; a missing or null user
-    leaves every user column null, the follower count included.
+    leaves every user column null, the follower count included.  Numbers may stand in
+    quotes.  A member of another type than expected counts as missing.
     """
-    user = parsed["user"]
-    has_user = user.isNotNull()
-    point = parsed["coordinates"]["coordinates"]
+    def number(path: str, type_name: str) -> Column:
+        return F.coalesce(member(parsed, path, type_name), F.lit(0).cast(type_name))
     return {
-        "id": F.coalesce(parsed["id"], F.lit(0).cast("bigint")),
-        "text": parsed["text"],
-        "lang": parsed["lang"],
-        "user_id": F.when(has_user, F.coalesce(user["id"], F.lit(0).cast("bigint"))),
-        "user_name": user["name"],
-        "screen_name": user["screen_name"],
-        "location": user["location"],
-        "followers": F.when(has_user, F.coalesce(user["followers_count"], F.lit(0))),
-        "lon": F.get(point, 0).cast("float"),
-        "lat": F.get(point, 1).cast("float"),
-        "created_at": parsed["created_at"],
+        "id": number("id", "bigint"),
+        "text": member(parsed, "text"),
+        "lang": member(parsed, "lang"),
+        "user_id": F.when(has_user(parsed), number("user.id", "bigint")),
+        "user_name": member(parsed, "user.name"),
+        "screen_name": member(parsed, "user.screen_name"),
+        "location": member(parsed, "user.location"),
+        "followers": F.when(has_user(parsed), number("user.followers_count", "int")),
+        "lon": member(parsed, "coordinates.coordinates[0]", "double").cast("float"),
+        "lat": member(parsed, "coordinates.coordinates[1]", "double").cast("float"),
+        "created_at": member(parsed, "created_at"),
     }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlane.functions import text as T
+from feedlane.session import checkpoint_root
 
 
 def distinct_users_approx(decoded: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -61,12 +62,13 @@ def frequent_items(items: DataFrame, support: float, error: float) -> DataFrame:
     centred by half the bound, so reported counts lie within error*N of the
     truth, every item above ``support`` is reported and none below
     ``support - 2*error`` is.  The total N is one number read on the driver;
-    the small summaries (at most k rows per partition) stay persisted
-    between that read and the merge, so the items are scanned once.
+    the small summaries (at most k rows per partition) are checkpointed
+    before that read, so the items are scanned once.
     """
+    checkpoint_root(items.sparkSession)
     k = int(1 / error) + 1
     summary = items.select(F.col(items.columns[0]).alias("item")).mapInPandas(
-        _misra_gries(k), "item string, count long, n long").persist()
+        _misra_gries(k), "item string, count long, n long").checkpoint()
     total = summary.agg(F.sum("n")).first()[0] or 0
     bound = total / (k + 1)
     merged = (summary.filter(F.col("item").isNotNull())

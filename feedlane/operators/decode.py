@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlane.functions import codecs, lines
-from feedlane.functions.posts import is_json_object, post_columns, with_parsed_post
+from feedlane.functions.posts import has_user, is_json_object, member, post_columns, with_parsed_post
 from feedlane.schemas import POST_COLUMNS
 
 
@@ -36,13 +36,21 @@ def posts_of(parsed: DataFrame, keep: tuple[str, ...] = ("received_at",)) -> Dat
                     *[F.col(k) for k in keep]))
 
 
+def flagged_feed(feed: DataFrame) -> DataFrame:
+    """Every message with its post columns, or else with its ``value`` and a ``reason``."""
+    cols = post_columns(F.col("_parsed"))
+    ok = F.col("_is_object")
+    return parse_feed(feed).select("msg_id", *[F.when(ok, cols[c]).alias(c) for c in POST_COLUMNS[1:]],
+                                   F.when(~ok, F.col("value")).alias("value"), F.when(~ok, "not_json").alias("reason"))
+
+
 def quarantine_of(parsed: DataFrame) -> DataFrame:
     """Unusable messages of a parsed feed, with the first reason that applies."""
     p = F.col("_parsed")
     reason = (F.when(~F.col("_is_object"), "not_json")
-               .when(p["id"].isNull(), "no_id")
-               .when(p["user"].isNull(), "no_user")
-               .when(p["user"]["location"].isNull(), "no_location"))
+               .when(member(p, "id", "bigint").isNull(), "no_id")
+               .when(~has_user(p), "no_user")
+               .when(member(p, "user.location").isNull(), "no_location"))
     return (parsed.select("msg_id", reason.alias("reason"), "value")
                   .filter(F.col("reason").isNotNull()))
 
@@ -83,24 +91,27 @@ def value_is_json(value_text) -> F.Column:
     return F.coalesce(value_text.rlike(r"^[ \t\n\x0B\f\r]*\{"), F.lit(False))
 
 
-def decode_lines_lossless(df: DataFrame, value_col: str = "value",
-                          keep: tuple[str, ...] = ()) -> Decoded:
-    """Read ``id,lang,location,followers`` lines; the location may hold commas.
+def flagged_lines(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every ``id,lang,location,followers`` line decoded, or else with its ``value`` and a ``reason``.
 
-    Lines with fewer than three commas or an unreadable id are rejects.
+    The location may hold commas.  Null lines, lines with fewer than three commas and those
+    with an unreadable id have a reason.
     """
     f = lines.lossless_fields(F.col(value_col))
-    staged = df.select(*keep, F.col(value_col).alias("_value"),
-                       f["matched"].alias("_matched"), f["id"].alias("id"),
-                       f["lang"].alias("lang"), f["location"].alias("location"),
-                       f["followers"].alias("followers"))
-    rows = (staged.filter(F.col("_matched") & F.col("id").isNotNull())
-            .select(*keep, "id", "lang", "location", "followers"))
-    rejects = (staged.filter(~(F.col("_matched") & F.col("id").isNotNull()))
-               .select(*keep, F.col("_value").alias("value"),
-                       F.when(~F.col("_matched"), "too_few_fields")
-                        .otherwise("bad_id").alias("reason")))
-    return Decoded(rows, rejects)
+    staged = df.select(*keep, F.col(value_col).alias("value"), f["matched"].alias("_matched"),
+                       *[f[c].alias(c) for c in ["id", "lang", "location", "followers"]])
+    reason = (F.when(F.col("value").isNull(), "no_text").when(~F.col("_matched"), "too_few_fields")
+              .when(F.col("id").isNull(), "bad_id"))
+    return staged.select(*keep, "id", "lang", "location", "followers",
+                         F.when(reason.isNotNull(), F.col("value")).alias("value"), reason.alias("reason"))
+
+
+def decode_lines_lossless(df: DataFrame, value_col: str = "value",
+                          keep: tuple[str, ...] = ()) -> Decoded:
+    """The lines of ``flagged_lines`` that can be read, and the rejects."""
+    flagged = flagged_lines(df, value_col, keep)
+    return Decoded(flagged.filter("reason is null").select(*keep, "id", "lang", "location", "followers"),
+                   flagged.filter("reason is not null").select(*keep, "value", "reason"))
 
 
 def decode_lines_positional(df: DataFrame, value_col: str = "value",
@@ -111,34 +122,39 @@ def decode_lines_positional(df: DataFrame, value_col: str = "value",
                               ["id", "language", "state", "country", "followers"]])
 
 
+def decode_texts(df: DataFrame, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Post JSON and delimited lines, told apart by ``is_json``, as id, lang, location and followers.
+
+    ``reason`` is null where a text decodes.
+    """
+    staged = with_parsed_post(df.withColumn("_json", F.when(F.col("is_json"), F.col(text))), "_json")
+    ok = is_json_object(text, F.col("_parsed"))
+    jcols = post_columns(F.col("_parsed"))
+    lcols = lines.lossless_fields(F.col(text))
+    is_json = F.col("is_json")
+    both = {c: F.when(is_json, F.when(ok, jcols[c])).otherwise(lcols[c]) for c in ["id", "lang", "location", "followers"]}
+    reason = (F.when(F.col(text).isNull(), "no_text").when(is_json, F.when(~ok, "not_json"))
+              .when(~lcols["matched"], "too_few_fields").when(lcols["id"].isNull(), "no_id"))
+    return staged.select(*keep, text, "is_json", *[both[c].alias(c) for c in both], reason.alias("reason"))
+
+
 def classify_topic_records(records: DataFrame,
                            keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decode every topic record; ``reason`` is null for accepted records.
 
     Values starting with { (after white space) are post JSON; any other value
     is a delimited line.  A record is accepted when it decodes with a
-    non-null id, lang and location.
+    non-null id, lang and location.  Where a value is not valid UTF-8, ``value_text`` is
+    null and ``value_bytes`` holds it; else that is null.
     """
-    staged = (records.withColumn("_text", codecs.utf8_text("value"))
-                     .withColumn("_is_json", value_is_json(F.col("_text")))
-                     .withColumn("_json", F.when(F.col("_is_json"), F.col("_text"))))
-    staged = with_parsed_post(staged, "_json")
-    obj_ok = is_json_object(F.col("_text"), F.col("_parsed"))
-    jcols = post_columns(F.col("_parsed"))
-    lcols = lines.lossless_fields(F.col("_text"))
-    is_json = F.col("_is_json")
-    decoded = staged.select(
-        *keep, F.col("_text").alias("value_text"), is_json.alias("is_json"),
-        F.when(is_json, obj_ok).otherwise(lcols["matched"]).alias("_parsed_ok"),
-        F.when(is_json, jcols["id"]).otherwise(lcols["id"]).alias("id"),
-        F.when(is_json, jcols["lang"]).otherwise(lcols["lang"]).alias("lang"),
-        F.when(is_json, jcols["location"]).otherwise(lcols["location"]).alias("location"))
-    reason = (F.when(~F.col("_parsed_ok"), F.when(F.col("is_json"), "not_json")
-                     .otherwise("too_few_fields"))
-               .when(F.col("id").isNull(), "no_id")
+    text = F.col("value_text")
+    staged = records.withColumn("value_text", codecs.utf8_text("value")).withColumn("is_json", value_is_json(text))
+    staged = staged.withColumn("value_bytes", F.when(text.isNull(), F.col("value")))
+    decoded = decode_texts(staged, "value_text", (*keep, "value_bytes"))
+    reason = (F.when(F.col("value_bytes").isNotNull(), "not_utf8").when(F.col("reason").isNotNull(), F.col("reason"))
                .when(F.col("lang").isNull(), "no_lang")
                .when(F.col("location").isNull(), "no_location"))
-    return decoded.withColumn("reason", reason).drop("_parsed_ok")
+    return decoded.withColumn("reason", reason)
 
 
 def decode_topic_posts(records: DataFrame,
@@ -147,5 +163,5 @@ def decode_topic_posts(records: DataFrame,
     flagged = classify_topic_records(records, keep)
     rows = flagged.filter(F.col("reason").isNull()).select(*keep, "id", "lang", "location")
     rejects = flagged.filter(F.col("reason").isNotNull()).select(
-        *keep, F.col("value_text").alias("value"), "reason")
+        *keep, F.col("value_text").alias("value"), "value_bytes", "reason")
     return Decoded(rows, rejects)

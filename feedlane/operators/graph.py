@@ -91,46 +91,42 @@ def mention_graph_components(decoded: DataFrame) -> DataFrame:
     return comp.select(F.col("node").alias("user_id"), "component")
 
 
+#: Rounds of rank passing between two checkpoints.
+ROUNDS = 10
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 300) -> DataFrame:
     """Stationary rank of a directed graph with uniform teleport and dangling mass.
 
-    rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/outdeg(u) + dangling/N).
-    Since ranks sum to 1, the uniform part equals (1 - d*S)/N with S the
-    rank mass flowing along edges, so one scalar per iteration suffices.
-    Iterates until the L1 change is below ``tol`` and fails if ``max_iter``
-    iterations do not get there; ranks are checkpointed
-    each iteration.
+    Ranks are in proportion to the solution of y(v) = (1-d) + d * (sum over u->v of
+    y(u)/outdeg(u)): what dangling nodes hand out reaches all alike, so it only scales y.
+    y needs no totals on the way; several rounds make one job, and y is divided by its sum
+    at the end.  Iterates until the ranks' L1 change between two checkpoints is below ``tol``
+    and fails if ``max_iter`` rounds do not get there.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select("src", "dst").distinct()
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.join(outdeg.withColumnRenamed("src", "node"), "node", "left").checkpoint()
-    n = nodes.count()
-    if n == 0:
+    outdeg = e.groupBy("src").agg((damping / F.count(F.lit(1))).alias("w"))
+    weighted = e.join(outdeg, "src").checkpoint()
+    nodes = weighted.select(F.col("src").alias("node")).union(weighted.select("dst")).distinct().checkpoint()
+    if nodes.isEmpty():
         return spark.createDataFrame([], "user_id bigint, rank double")
-    weighted = e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w")).checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"), "outdeg").checkpoint()
-    s = ranks.filter(F.col("outdeg").isNotNull()).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
-        contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        base = (1.0 - damping * s) / n
-        new = (ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-               .select("node", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                       "outdeg", F.col("rank").alias("old")))
-        new = new.checkpoint()
-        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                        F.sum(F.when(F.col("outdeg").isNotNull(), F.col("rank"))).alias("s")).first()
-        ranks = new.drop("old")
-        s = stats["s"] or 0.0
-        if stats["delta"] < tol:
-            break
-    else:
-        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iter} iterations")
-    return ranks.select(F.col("node").alias("user_id"), "rank")
+    ranks, change = nodes.withColumn("rank", F.lit(1.0)), None
+    for _ in range(0, max_iter, ROUNDS):
+        before = ranks.withColumnRenamed("rank", "old")
+        for _ in range(ROUNDS):
+            given = (weighted.join(ranks.withColumnRenamed("node", "src"), "src")
+                     .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("given")))
+            ranks = nodes.join(given, "node", "left").select("node", (F.lit(1 - damping) + F.coalesce("given", F.lit(0.0))).alias("rank"))
+        both = ranks.join(before, "node").checkpoint()
+        total = both.agg(F.sum("rank").alias("rank"), F.sum("old").alias("old")).first()
+        change = both.agg(F.sum(F.abs(F.col("rank") / total.rank - F.col("old") / total.old))).first()[0]
+        ranks = both.select("node", "rank")
+        if change < tol:
+            return ranks.select(F.col("node").alias("user_id"), (F.col("rank") / total.rank).alias("rank"))
+    raise RuntimeError(f"ranks still change by {change} after {max_iter} iterations")
 
 
 def mention_rank(decoded: DataFrame) -> DataFrame:

@@ -16,17 +16,21 @@ from feedlane.operators.decode import Decoded
 from feedlane.schemas import KEYED_FAMILY, KEYED_QUALIFIERS
 
 
-def with_row_key(posts: DataFrame) -> Decoded:
-    """Add ``row_key``; posts without a lang, a location or a user are rejects."""
+def flagged_row_keys(posts: DataFrame) -> DataFrame:
+    """``posts`` with ``row_key``, or else a ``reason``: no user, lang or location."""
     has_user = F.col("user_id").isNotNull() if "user_id" in posts.columns else F.lit(True)
     reason = (F.when(~has_user, "no_user")
                .when(F.col("lang").isNull(), "no_lang")
                .when(F.col("location").isNull(), "no_location"))
-    flagged = posts.withColumn("_reason", reason)
-    rows = (flagged.filter(F.col("_reason").isNull()).drop("_reason")
-            .withColumn("row_key", lines.row_key(F.col("id"), F.col("lang"), F.col("location"))))
-    rejects = flagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return Decoded(rows, rejects)
+    key = lines.row_key(F.col("id"), F.col("lang"), F.col("location"))
+    return posts.withColumn("reason", reason).withColumn("row_key", F.when(F.col("reason").isNull(), key))
+
+
+def with_row_key(posts: DataFrame) -> Decoded:
+    """Add ``row_key``; posts without a lang, a location or a user are rejects."""
+    flagged = flagged_row_keys(posts)
+    return Decoded(flagged.filter("reason is null").drop("reason"),
+                   flagged.filter("reason is not null").drop("row_key"))
 
 
 def cells_encode(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -52,20 +52,26 @@ def guess_languages(model: PipelineModel, posts: DataFrame) -> DataFrame:
     return to_label.transform(scored).select("id", "guess")
 
 
-def language_guess_model(decoded: DataFrame, model_path: str,
+def language_guess_model(decoded: DataFrame, folder: str,
                          holdout_mod: int = 10) -> tuple[DataFrame, float]:
-    """Train on posts with id % holdout_mod != 0, guess the rest, save the model.
+    """Train on posts with id % holdout_mod != 0 and guess the rest.
 
-    Returns the guesses for held-out posts and the held-out accuracy.
+    Returns the guesses for held-out posts and the held-out accuracy.  The model and the
+    guesses are stored in ``folder``.  Without posts to train on there are no guesses.
     """
-    posts = labelled_posts(decoded).cache()
+    spark = decoded.sparkSession
+    posts = labelled_posts(decoded).persist()
     held = F.col("id") % holdout_mod == 0
+    if posts.filter(~held).isEmpty():
+        posts.unpersist()
+        return spark.createDataFrame([], "id long, guess string"), 0.0
     model = train_language_model(posts.filter(~held))
-    model.write().save(model_path)
-    guesses = guess_languages(model, posts.filter(held).select("id", "text"))
-    truth = posts.filter(held).select("id", "lang")
-    acc_row = guesses.join(truth, "id").agg(
+    model.write().save(f"{folder}/model")
+    guess_languages(model, posts.filter(held).select("id", "text")).write.parquet(f"{folder}/guesses")
+    guesses = spark.read.schema("id long, guess string").parquet(f"{folder}/guesses")
+    acc_row = guesses.join(posts.filter(held).select("id", "lang"), "id").agg(
         F.avg((F.col("guess") == F.col("lang")).cast("double")).alias("acc")).first()
+    posts.unpersist()
     accuracy = float(acc_row["acc"]) if acc_row["acc"] is not None else 0.0
     log.info("language model held-out accuracy %.4f", accuracy)
     return guesses, accuracy

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlane.operators.decode import decode_feed
 from feedlane.session import prepare, work_dir
@@ -23,3 +25,13 @@ def scratch(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's checkpoint root for one run."""
     prepare(spark)
     return work_dir(spark, name)
+
+
+def accepted(flagged: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Store flagged rows in one pass and return those without a ``reason``.
+
+    The others stay as rejects in ``path``/rejected=true.
+    """
+    flagged.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(path)
+    schema = T.StructType([*flagged.schema, T.StructField("rejected", T.BooleanType())])
+    return flagged.sparkSession.read.schema(schema).parquet(path).filter("not rejected").select(columns)

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane.functions.lines import encode_line
-from feedlane.operators import approx, decode, filters, graph, language, posts, similarity
+from feedlane.operators import approx, decode, filters, graph, language, posts, similarity, trends
 from feedlane.operators.ingest import ingest_funnel as funnel, ingest_latency_stats as latency
 from feedlane.operators.ingest import phrase_match_counts as phrase_counts
 from feedlane.operators import keyed as keyed_ops
-from feedlane.plans.common import decoded_feed, scratch, table
+from feedlane.plans.common import accepted, decoded_feed, scratch, table
 from feedlane.schemas import POST_COLUMNS
 from feedlane.sources.batch_tables import latest_per_key, write_batch
 from feedlane.sources.views import view_query
 
 
 def json_decode(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded posts of every feed message; non-JSON values go to the rejects."""
-    return decode.json_decode(table(spark, root, "feed_messages")).rows
+    """Decoded posts of every feed message; values that are no JSON object are stored as rejects."""
+    flagged = decode.flagged_feed(table(spark, root, "feed_messages"))
+    return accepted(flagged, scratch(spark, "json_decode"), POST_COLUMNS)
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -57,8 +58,10 @@ def point_format(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_key(spark: SparkSession, root: str) -> DataFrame:
-    keyed = keyed_ops.with_row_key(posts.posts_only(decoded_feed(spark, root)))
-    return keyed.rows.select("msg_id", "id", "row_key")
+    """Row keys of all posts; those that lack a part are stored as rejects."""
+    flagged = keyed_ops.flagged_row_keys(posts.posts_only(decoded_feed(spark, root)))
+    columns = ["msg_id", "id", "row_key"]
+    return accepted(flagged.select(*columns, "lang", "location", "reason"), scratch(spark, "row_key"), columns)
 
 
 def first_per_id(spark: SparkSession, root: str) -> DataFrame:
@@ -100,6 +103,23 @@ def hashtag_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return posts.hashtag_daily_counts(decoded_feed(spark, root))
 
 
+def hashtag_associations(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags used together, with the lift over chance."""
+    tags = scratch(spark, "hashtag_associations") + "/tags"
+    trends.post_tag_sets(decoded_feed(spark, root)).write.parquet(tags)
+    return trends.hashtag_associations(spark.read.schema("id long, tags array<string>").parquet(tags))
+
+
+def trending_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The ten hashtags of each day that rose most above their week before."""
+    return trends.trending_hashtags(posts.hashtag_daily_counts(decoded_feed(spark, root)))
+
+
+def author_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohorts of new authors and how many of them came back."""
+    return trends.author_retention(decoded_feed(spark, root))
+
+
 def posts_per_box(spark: SparkSession, root: str) -> DataFrame:
     return posts.posts_per_box(decoded_feed(spark, root), table(spark, root, "geo_boxes"))
 
@@ -166,7 +186,7 @@ def language_guess_model(spark: SparkSession, root: str) -> DataFrame:
     accuracy is written beside it as a one-row metrics table.
     """
     work = scratch(spark, "language_guess_model")
-    guesses, accuracy = language.language_guess_model(decoded_feed(spark, root), f"{work}/model")
+    guesses, accuracy = language.language_guess_model(decoded_feed(spark, root), work)
     spark.createDataFrame([(accuracy,)], "heldout_accuracy double").write.parquet(f"{work}/metrics")
     return guesses
 
@@ -179,7 +199,7 @@ def posts_table_merge(spark: SparkSession, root: str) -> DataFrame:
     cols = POST_COLUMNS[1:] + ["received_at", "msg_id"]
     per_batch = latest_per_key(rows, ["batch_id", "id"], ["received_at", "msg_id"], cols[1:])
     write_batch(per_batch, out)
-    merged = latest_per_key(spark.read.parquet(out), ["id"], ["received_at", "msg_id"], cols[1:])
+    merged = latest_per_key(spark.read.schema(per_batch.schema).parquet(out), ["id"], ["received_at", "msg_id"], cols[1:])
     return merged.select(*POST_COLUMNS[1:], F.col("msg_id").alias("last_msg_id"))
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from feedlane.operators import decode, keyed
 from feedlane.plans.common import scratch, table
 from feedlane.sources import archive as archive_files
-from feedlane.sources.batch_tables import ensure_table, latest_per_key, write_batch
+from feedlane.sources.keyed_table import ensure_keyed_table, merged, one_source, read_keyed_table, seed_rows, write_rows
+from feedlane.sources.tables import stream_table
 from feedlane.sources.views import view_query
-from feedlane.streaming.jobs import KEYED_BATCH, KEYED_ROWS, keyed_batch, read_keyed_table
+from feedlane.streaming.jobs import keyed_batch, start_keyed_upsert
 
 
 def keyed_table_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -49,19 +50,21 @@ def keyed_table_sql_report(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def _write_days(rows: DataFrame, rejects: DataFrame, source: str, writer: str, table_path: str, rejects_path: str) -> None:
+    """Write keyed rows and rejects, one batch per day."""
+    ensure_keyed_table(rows.sparkSession, table_path)
+    for part, path in ((merged(one_source(rows, source), ("day", "row_key")), table_path), (rejects, rejects_path)):
+        write_rows(part.hint("rebalance", "day"), path, F.lit(writer), F.col("day"))
+
+
 def upsert_days(records: DataFrame, table_path: str, rejects_path: str) -> None:
     """Write topic records into a keyed table, one batch per UTC day.
 
     Writing a day again replaces that day's batch of this writer and nothing else, so
     ``records`` has to hold each of its days whole.
     """
-    ensure_table(records.sparkSession, table_path, KEYED_ROWS, KEYED_BATCH)
     rows, rejects = keyed_batch(records)
-    per_day = latest_per_key(rows, ["day", "row_key"], ["partition", "offset"],
-                             ["partition", "offset", "id", "lang", "location"])
-    for part, path in ((per_day, table_path), (rejects, rejects_path)):
-        batches = part.withColumn("writer", F.lit("daily")).withColumn("batch_id", F.col("day").cast("bigint"))
-        write_batch(batches.hint("rebalance", "batch_id"), path, KEYED_BATCH)
+    _write_days(rows, rejects, "topic", "daily", table_path, rejects_path)
 
 
 def backfill_lines(lines: DataFrame, table_path: str, rejects_path: str) -> None:
@@ -70,7 +73,6 @@ def backfill_lines(lines: DataFrame, table_path: str, rejects_path: str) -> None
     Unreadable lines and lines without a lang or location go to the rejects.  Writing a
     day again replaces the backfill of that day alone.
     """
-    ensure_table(lines.sparkSession, table_path, KEYED_ROWS, KEYED_BATCH)
     sent = F.timestamp_millis(F.regexp_extract("dir_name", r"([0-9]+)\z", 1).try_cast("bigint"))
     dated = lines.select("value", F.coalesce(F.date_format(sent, "yyyyMMdd").cast("int"), F.lit(0)).alias("day"),
                          F.lit(-1).alias("partition"), F.col("line_no").cast("bigint").alias("offset"))
@@ -78,11 +80,22 @@ def backfill_lines(lines: DataFrame, table_path: str, rejects_path: str) -> None
     keyed_rows = keyed.with_row_key(decoded.rows)
     rejects = decoded.rejects.unionByName(keyed_rows.rejects.select(
         "day", "partition", "offset", F.lit(None).cast("string").alias("value"), "reason"))
-    per_day = latest_per_key(keyed_rows.rows, ["day", "row_key"], ["partition", "offset"],
-                             ["partition", "offset", "id", "lang", "location"])
-    for part, path in ((per_day, table_path), (rejects, rejects_path)):
-        batches = part.withColumn("writer", F.lit("archive")).withColumn("batch_id", F.col("day").cast("bigint"))
-        write_batch(batches.hint("rebalance", "batch_id"), path, KEYED_BATCH)
+    _write_days(keyed_rows.rows, rejects, "archive", "archive", table_path, rejects_path)
+
+
+def keyed_table_shared_load(spark: SparkSession, root: str) -> DataFrame:
+    """One keyed table that starts from stored cells and takes the topic, as a stream and by day, and the archive.
+
+    ``sources`` says where each row key occurs: archive, stored, topic.
+    """
+    work = scratch(spark, "keyed_table_shared_load")
+    path, rejects = f"{work}/keyed", f"{work}/rejects"
+    seed_rows(keyed.cells_decode(table(spark, root, "keyed_cells")), path)
+    query = start_keyed_upsert(stream_table(spark, root, "topic_records"), path, rejects, f"{work}/ckpt")
+    upsert_days(table(spark, root, "topic_records"), path, rejects)
+    backfill_lines(table(spark, root, "archive_lines"), path, rejects)
+    query.awaitTermination()
+    return read_keyed_table(spark, path).select("row_key", "id", "lang", "location", "sources")
 
 
 def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -221,6 +221,39 @@ SELECT CAST(timezone('UTC', created_ts) AS DATE) AS day, tag AS hashtag, count(D
 FROM (SELECT id, created_ts, unnest({_hashtags('text')}) AS tag FROM firsts)
 WHERE created_ts IS NOT NULL GROUP BY ALL""")
 
+_POST_TAGS = f"""
+, tagged AS (
+  SELECT id, unnest({_hashtags('text')}) AS tag FROM firsts
+), alone AS (SELECT tag, count(*) AS n FROM tagged GROUP BY tag)"""
+
+HASHTAG_ASSOCIATIONS_SQL = _posts(f"""{_POST_TAGS}
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts,
+       CAST(count(*) * (SELECT count(DISTINCT id) FROM tagged) AS DOUBLE) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM tagged a JOIN tagged b ON a.id = b.id AND encode(a.tag) < encode(b.tag)
+JOIN alone x ON x.tag = a.tag JOIN alone y ON y.tag = b.tag
+GROUP BY a.tag, b.tag""")
+
+TRENDING_HASHTAGS_SQL = f"""WITH daily AS ({HASHTAG_DAILY_COUNTS_SQL}), risen AS (
+  SELECT day, hashtag, posts,
+         CAST(coalesce((SELECT sum(p.posts) FROM daily p WHERE p.hashtag = d.hashtag
+                        AND p.day BETWEEN d.day - 7 AND d.day - 1), 0) AS BIGINT) AS previous
+  FROM daily d)
+SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, posts, previous, posts - previous / CAST(7 AS DOUBLE) AS rise
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY 7 * posts - previous DESC, encode(hashtag)) AS rank
+      FROM risen WHERE 7 * posts > previous) WHERE rank <= 10"""
+
+AUTHOR_RETENTION_SQL = _posts("""
+, active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', received_at)) AS DATE) AS week
+  FROM decoded WHERE id <> 0 AND user_id IS NOT NULL
+), cohort AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id)
+SELECT c.cohort_week, CAST(k AS INTEGER) AS weeks_later, count(DISTINCT a.user_id) AS authors,
+       CAST(count(DISTINCT a.user_id) AS DOUBLE) / count(DISTINCT c.user_id) AS share
+FROM cohort c CROSS JOIN range(1000) AS r(k)
+LEFT JOIN active a ON a.user_id = c.user_id AND a.week = c.cohort_week + 7 * CAST(k AS INTEGER)
+WHERE c.cohort_week + 7 * CAST(k AS INTEGER) <= (SELECT max(week) FROM active)
+GROUP BY c.cohort_week, k""")
+
 POSTS_PER_BOX_SQL = _posts("""
 SELECT b.box_id, b.name, count(DISTINCT d.id) AS posts
 FROM geo_boxes b LEFT JOIN decoded d
@@ -608,6 +641,116 @@ FROM (
   FROM archive_lines WHERE regexp_matches(value, '{_LOSSLESS}'))
 WHERE id IS NOT NULL AND lang IS NOT NULL AND location IS NOT NULL"""
 
+_MENDED = rf"""
+mended AS (
+  SELECT dir_name, part_file, min(line_no) AS line_no, CAST(count(*) AS INTEGER) AS lines, list(line_no) AS line_nos,
+         string_agg(value, chr(10) ORDER BY line_no) AS value
+  FROM (SELECT *, sum(CASE WHEN starts THEN 1 ELSE 0 END) OVER (PARTITION BY dir_name, part_file ORDER BY line_no) AS record
+        FROM (SELECT *, regexp_matches(value, '^(\{{|-?[0-9]+,)') AS starts FROM archive_lines))
+  WHERE record > 0 GROUP BY dir_name, part_file, record
+),
+mended_json AS (
+  SELECT *, starts_with(value, '{{') AS is_json,
+         CASE WHEN starts_with(value, '{{') AND regexp_matches(value, '\}}[ \t\n\r]*$') AND json_valid(value) THEN value END AS jv
+  FROM mended
+),
+mended_posts AS (
+  SELECT * FROM (
+    SELECT dir_name, part_file, line_no, lines, line_nos,
+      CASE WHEN is_json THEN CASE WHEN jv IS NOT NULL THEN coalesce(CAST(json_extract_string(jv, '$.id') AS BIGINT), 0) END
+           WHEN regexp_matches(value, '{_LOSSLESS}') AND regexp_matches(regexp_extract(value, '{_LOSSLESS}', 1), '{_INT}')
+           THEN TRY_CAST(regexp_extract(value, '{_LOSSLESS}', 1) AS BIGINT) END AS id,
+      CASE WHEN is_json THEN json_extract_string(jv, '$.lang')
+           ELSE nullif(regexp_extract(value, '{_LOSSLESS}', 2), 'null') END AS lang,
+      CASE WHEN is_json THEN json_extract_string(jv, '$.user.location')
+           ELSE nullif(regexp_extract(value, '{_LOSSLESS}', 3), 'null') END AS location,
+      CASE WHEN is_json THEN CASE WHEN json_type(jv, '$.user') = 'OBJECT'
+             THEN coalesce(CAST(json_extract_string(jv, '$.user.followers_count') AS INTEGER), 0) END
+           WHEN regexp_matches(regexp_extract(value, '{_LOSSLESS}', 4), '{_INT}')
+           THEN TRY_CAST(regexp_extract(value, '{_LOSSLESS}', 4) AS INTEGER) END AS followers
+    FROM mended_json) WHERE id IS NOT NULL
+)"""
+
+ARCHIVE_MEND_RECORDS_SQL = f"""WITH {_MENDED}
+SELECT dir_name, part_file, line_no, lines, id, lang, location, followers FROM mended_posts"""
+
+DELETED_POSTS_PURGE_SQL = f"""WITH {DECODED_POSTS_CTE}, {_MENDED},
+notices AS (
+  SELECT CAST(json_extract_string(value, '$.delete.status.id') AS BIGINT) AS id, count(*) AS notices,
+         min(received_at) AS first_notice
+  FROM (SELECT received_at, CASE WHEN ok THEN value END AS value FROM classified)
+  WHERE json_type(value, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')
+  GROUP BY 1 HAVING id <> 0
+)
+SELECT id, notices, first_notice,
+       CAST(coalesce((SELECT sum(lines) FROM mended_posts m WHERE m.id = n.id), 0) AS BIGINT) AS lines_removed,
+       (SELECT count(DISTINCT row_key) FROM keyed_cells c
+        WHERE starts_with(c.row_key, 'rowkey.' || n.id || '.')) AS rows_removed
+FROM notices n"""
+
+# Ids that each store holds.
+_STORES = f"""
+{DECODED_POSTS_CTE}, {TOPIC_POSTS_CTE}, {KEYED_ROWS_CTE},
+in_topic_value AS (SELECT DISTINCT id FROM topic_decoded WHERE parsed_ok AND id IS NOT NULL),
+archived AS (
+  SELECT DISTINCT TRY_CAST(regexp_extract(value, '{_LOSSLESS}', 1) AS BIGINT) AS id FROM archive_lines
+  WHERE regexp_matches(value, '{_LOSSLESS}') AND regexp_matches(regexp_extract(value, '{_LOSSLESS}', 1), '{_INT}')
+)"""
+
+POST_LINEAGE_AUDIT_SQL = f"""WITH {_STORES},
+flagged AS (
+  SELECT *, id IN (SELECT id FROM decoded) AS in_feed, id IN (SELECT post_id FROM delivery_acks) AS in_sends,
+         id IN (SELECT id FROM in_topic_value) AS in_topic,
+         id IN (SELECT id FROM archived WHERE id IS NOT NULL) AS in_archive,
+         id IN (SELECT CAST(id_wide AS BIGINT) FROM keyed_rows WHERE id_wide IS NOT NULL) AS in_keyed,
+         id IN (SELECT id FROM decoded WHERE {LOCATION_MATCH}) AS expected
+  FROM (SELECT id FROM decoded UNION SELECT post_id FROM delivery_acks UNION SELECT id FROM in_topic_value
+        UNION SELECT id FROM archived UNION SELECT CAST(id_wide AS BIGINT) FROM keyed_rows)
+  WHERE id <> 0
+)
+SELECT *, CASE WHEN NOT expected THEN NULL WHEN NOT in_sends THEN 'sends' WHEN NOT in_topic THEN 'topic'
+               WHEN NOT in_archive THEN 'archive' WHEN NOT in_keyed THEN 'keyed' END AS lost_at
+FROM flagged"""
+
+LOST_SEND_REPLAY_SQL = f"""WITH {_STORES}
+SELECT id AS post_id, msg_id, {LINE_OF_POST} AS value
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at, msg_id) AS r
+      FROM decoded WHERE {LOCATION_MATCH} AND id <> 0
+        AND id IN (SELECT post_id FROM delivery_acks)
+        AND id NOT IN (SELECT id FROM in_topic_value)
+        AND id NOT IN (SELECT k FROM (SELECT {_key_to_id('key')} AS k FROM topic_records) WHERE k IS NOT NULL))
+WHERE r = 1"""
+
+STREAM_TOPIC_DEDUP_ARCHIVE_SQL = f"""
+SELECT {_BATCH_MS} AS batch_ms, replace(replace(decode(value), chr(13), ' '), chr(10), ' ') AS value
+FROM (SELECT "timestamp", value, row_number() OVER (PARTITION BY topic, "partition", "offset") AS r FROM topic_records)
+WHERE r = 1"""
+
+LIVE_INGEST_SERVICE_SQL = _posts(f"""
+SELECT 'rowkey.' || id || '.' || lang || '.' || place || '.' AS row_key, id, lang, place AS location, count(*) AS messages
+FROM (SELECT id, nullif(lang, 'null') AS lang,
+             nullif(replace(replace(location, chr(13), ' '), chr(10), ' '), 'null') AS place
+      FROM decoded WHERE id <> 0 AND {KEYWORD_MATCH} AND {LOCATION_MATCH})
+WHERE lang IS NOT NULL AND place IS NOT NULL GROUP BY ALL""")
+
+KEYED_TABLE_SHARED_LOAD_SQL = f"""WITH {KEYED_ROWS_CTE},
+written AS (
+  SELECT *, 'topic' AS source FROM ({TOPIC_KEYED_UPSERT_SQL})
+  UNION ALL SELECT *, 'archive' FROM ({ARCHIVE_TO_KEYED_BACKFILL_SQL})
+)
+SELECT row_key, CASE WHEN w THEN new_id ELSE id END AS id, CASE WHEN w THEN new_lang ELSE lang END AS lang,
+       CASE WHEN w THEN new_location ELSE location END AS location,
+       list_filter([CASE WHEN archive THEN 'archive' END, CASE WHEN stored THEN 'stored' END, CASE WHEN topic THEN 'topic' END],
+                   lambda s: s IS NOT NULL) AS sources
+FROM (
+  SELECT coalesce(k.row_key, w.row_key) AS row_key, k.row_key IS NOT NULL AS stored, w.row_key IS NOT NULL AS w,
+         coalesce(w.archive, false) AS archive, coalesce(w.topic, false) AS topic,
+         CAST(k.id_wide AS BIGINT) AS id, k.lang, k.location, w.id AS new_id, w.lang AS new_lang, w.location AS new_location
+  FROM keyed_rows k FULL OUTER JOIN (
+    SELECT row_key, any_value(id) AS id, any_value(lang) AS lang, any_value(location) AS location,
+           bool_or(source = 'archive') AS archive, bool_or(source = 'topic') AS topic
+    FROM written GROUP BY row_key) w ON k.row_key = w.row_key)"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by report name."""
@@ -680,4 +823,14 @@ def oracle_queries() -> dict[str, str]:
         "archive_sql_report": ARCHIVE_SQL_REPORT_SQL,
         "line_shape_report": LINE_SHAPE_REPORT_SQL,
         "archive_to_keyed_backfill": ARCHIVE_TO_KEYED_BACKFILL_SQL,
+        "hashtag_associations": HASHTAG_ASSOCIATIONS_SQL,
+        "trending_hashtags": TRENDING_HASHTAGS_SQL,
+        "author_retention": AUTHOR_RETENTION_SQL,
+        "archive_mend_records": ARCHIVE_MEND_RECORDS_SQL,
+        "deleted_posts_purge": DELETED_POSTS_PURGE_SQL,
+        "post_lineage_audit": POST_LINEAGE_AUDIT_SQL,
+        "lost_send_replay": LOST_SEND_REPLAY_SQL,
+        "stream_topic_dedup_archive": STREAM_TOPIC_DEDUP_ARCHIVE_SQL,
+        "live_ingest_service": LIVE_INGEST_SERVICE_SQL,
+        "keyed_table_shared_load": KEYED_TABLE_SHARED_LOAD_SQL,
     }

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlane.functions import codecs
 from feedlane.operators import decode, ingest, keyed, topic
-from feedlane.plans.common import table
+from feedlane.plans.common import accepted, scratch, table
 from feedlane.streaming.jobs import keyed_batch
 
 
@@ -16,8 +17,7 @@ def message_decode(spark: SparkSession, root: str) -> DataFrame:
 
 def _line_records(spark: SparkSession, root: str) -> DataFrame:
     records = table(spark, root, "topic_records")
-    text = F.decode("value", "UTF-8")
-    return (records.select("partition", "offset", text.alias("value"))
+    return (records.select("partition", "offset", codecs.utf8_text("value").alias("value"))
             .filter(~decode.value_is_json(F.col("value"))))
 
 
@@ -26,8 +26,10 @@ def line_decode_positional(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_decode_lossless(spark: SparkSession, root: str) -> DataFrame:
-    decoded = decode.decode_lines_lossless(_line_records(spark, root), keep=("partition", "offset"))
-    return decoded.rows
+    """Delimited topic values read whole; those that cannot be are stored as rejects."""
+    columns = ["partition", "offset", "id", "lang", "location", "followers"]
+    flagged = decode.flagged_lines(_line_records(spark, root), keep=("partition", "offset"))
+    return accepted(flagged, scratch(spark, "line_decode_lossless"), columns)
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:

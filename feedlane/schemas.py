@@ -75,27 +75,6 @@ TABLE_SCHEMAS = {
     "geo_boxes": GEO_BOXES,
 }
 
-# The post object as the feed sends it.  Members are bound by name and
-# unknown members are ignored.  Coordinates are read as doubles and narrowed
-# to 32-bit floats afterwards, as the producer's JSON binding does.
-POST_JSON = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("lang", T.StringType()),
-    T.StructField("created_at", T.StringType()),
-    T.StructField("user", T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("screen_name", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("followers_count", T.IntegerType()),
-    ])),
-    T.StructField("coordinates", T.StructType([
-        T.StructField("coordinates", T.ArrayType(T.DoubleType())),
-    ])),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-
 # Flat, typed post row produced by decoding: the columns every decoder returns.
 POST_COLUMNS = [
     "msg_id", "id", "text", "lang", "user_id", "user_name", "screen_name",

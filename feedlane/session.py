@@ -36,8 +36,10 @@ def prepare(spark: SparkSession) -> None:
     """Pin the session settings that results depend on.
 
     Times are compared and bucketed in UTC, and partition overwrites replace
-    only the partitions a write holds, which makes batch writes replay-safe.
+    only the partitions a write holds, which makes batch writes replay-safe.  A JSON
+    member named twice has its last value.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 

@@ -8,6 +8,10 @@ from feedlane.schemas import TABLE_SCHEMAS
 from feedlane.sources import fs
 
 
+#: Most files that a micro-batch of a stream takes, where a job sets no other number.
+FILES_PER_BATCH = 1000
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -18,7 +22,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A table read as a stream with its fixed schema and no inference.
 
     A folder of parquet files is streamed as files land in it, a bounded
@@ -27,14 +31,14 @@ def stream_table(spark: SparkSession, root: str, name: str,
     """
     path = table_path(root, name)
     reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+              .option("maxFilesPerTrigger", files_per_batch))
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def stream_folder(spark: SparkSession, path: str, name: str,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A landing folder of parquet files holding table ``name``, read as a stream."""
     return (spark.readStream.schema(TABLE_SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+            .option("maxFilesPerTrigger", files_per_batch).parquet(path))

@@ -1,83 +1,88 @@
-"""Publishing to and reading from the post topic.
-
-With a Kafka connector on the classpath the topic is a Kafka topic (format
-``kafka``).  Without one, the topic is a log of parquet files with the same
-columns as Spark's Kafka source, so every consumer works unchanged on both.
-The file route assigns partitions by a hash of the key (Spark's xxhash64,
-not Kafka's murmur2) and offsets that are unique and increasing within a
-partition but not contiguous; each publish records the next free offset in
-a marker file, observed during the write, so no publish rescans the log.
+"""The post topic: a Kafka topic, or a folder of Parquet files with the same columns.
+
+The folder serves where no Kafka connector is on the classpath.  Its records have a
+partition, by a hash of the key, and no offsets, which only a broker can give; every
+consumer works on both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedlane.schemas import TOPIC_RECORDS
-from feedlane.sources import fs
+from feedlane.sources.tables import FILES_PER_BATCH
+
+
+@dataclass(frozen=True)
+class Topic:
+    """A topic's name and its folder, or without one the Kafka options to reach it,
+    such as kafka.bootstrap.servers."""
+
+    name: str
+    folder: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 4
+
+
+def topic_records(rows: DataFrame, topic: Topic, key: Column, value: Column, timestamp: Column, headers: Column) -> DataFrame:
+    """``rows`` as records for ``publish``; ``key`` and ``value`` are binary or strings.
+
+    Kafka assigns partitions and, unlike the folder, its own timestamps.
+    """
+    out = [key.cast("binary").alias("key"), value.cast("binary").alias("value"), headers.alias("headers")]
+    if topic.folder:
+        out += [F.lit(topic.name).alias("topic"), F.pmod(F.xxhash64(key), F.lit(topic.partitions)).cast("int").alias("partition"),
+                timestamp.alias("timestamp"), F.lit(0).alias("timestampType")]
+    return rows.select(*out)
 
-# High-water marks of the file log: one marker per publish, named by the next free offset.
-NEXT_OFFSET = "_NEXT_OFFSET-"
 
+def publish(records: DataFrame, topic: Topic) -> None:
+    """Append a batch of ``topic_records`` to the topic."""
+    if topic.folder:
+        records.write.mode("append").parquet(topic.folder)
+    else:
+        records.write.format("kafka").option("topic", topic.name).options(**topic.options).save()
 
-def publish(records: DataFrame, target: str, topic: str, key: Column, value: Column,
-            timestamp: Column | None = None, headers: Column | None = None,
-            num_partitions: int = 4, fmt: str = "parquet",
-            options: dict[str, str] | None = None) -> None:
-    """Publish keyed records: ``key`` and ``value`` are binary or string columns.
 
-    ``target`` is the file log folder, or ignored for Kafka (use
-    ``options`` such as ``kafka.bootstrap.servers``).
+def start_publish(records: DataFrame, topic: Topic, checkpoint: str, trigger: dict, query_name: str | None = None) -> StreamingQuery:
+    """Publish a stream of ``topic_records``.
+
+    Into a folder each record goes exactly once; Kafka may get the last micro-batch
+    again after a failure.
     """
-    out = records.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"),
-                         *([headers.alias("headers")] if headers is not None else []),
-                         *([timestamp.alias("timestamp")] if timestamp is not None else []))
-    if fmt == "kafka":
-        (out.drop("timestamp").write.format("kafka").option("topic", topic)
-         .options(**(options or {})).save())
-        return
-    spark = records.sparkSession
-    marks = fs.list_names(spark, target, NEXT_OFFSET)
-    base = int(marks[-1][len(NEXT_OFFSET):]) if marks else 0
-    ts = F.col("timestamp") if timestamp is not None else F.current_timestamp()
-    log = out.select(
-        "key", "value", F.lit(topic).alias("topic"),
-        F.pmod(F.xxhash64("key"), F.lit(num_partitions)).cast("int").alias("partition"),
-        (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
-        ts.alias("timestamp"), F.lit(0).alias("timestampType"),
-        *(["headers"] if headers is not None else []))
-    seen = Observation("published")
-    log.observe(seen, F.max("offset").alias("top")).write.mode("append").parquet(target)
-    top = seen.get.get("top")
-    if top is not None:
-        fs.write_text_atomically(spark, f"{target}/{NEXT_OFFSET}{int(top) + 1:019d}", "")
-
-
-def read_topic(spark: SparkSession, source: str, topic: str | None = None, fmt: str = "parquet",
-               options: dict[str, str] | None = None) -> DataFrame:
-    """Read a topic as a batch of Kafka-source columns."""
-    if fmt == "kafka":
-        return (spark.read.format("kafka").option("subscribe", topic)
-                .options(**(options or {})).load())
-    df = spark.read.parquet(source)
-    return df.filter(F.col("topic") == topic) if topic else df
-
-
-def stream_topic(spark: SparkSession, source: str, topic: str | None = None,
-                 fmt: str = "parquet", options: dict[str, str] | None = None,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Subscribe to a topic as a stream; a restart resumes from the checkpoint."""
-    if fmt == "kafka":
-        return (spark.readStream.format("kafka").option("subscribe", topic)
-                .option("startingOffsets", "earliest").options(**(options or {})).load())
-    df = (spark.readStream.schema(TOPIC_RECORDS).option("maxFilesPerTrigger", max_files_per_trigger)
-          .parquet(source))
-    return df.filter(F.col("topic") == topic) if topic else df
-
-
-def partition_report(log: DataFrame) -> DataFrame:
-    """Sends per partition of a published log, with the offsets they reached."""
-    return log.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("sends"), F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"))
+    writer = records.writeStream.option("checkpointLocation", checkpoint).outputMode("append").trigger(**trigger)
+    if query_name:
+        writer = writer.queryName(query_name)
+    if topic.folder:
+        return writer.format("parquet").option("path", topic.folder).start()
+    return writer.format("kafka").option("topic", topic.name).options(**topic.options).start()
+
+
+def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
+    """All records of a topic, headers included, in the columns of Spark's Kafka source."""
+    if topic.folder:
+        return spark.read.parquet(topic.folder).filter(F.col("topic") == topic.name)
+    return (spark.read.format("kafka").option("subscribe", topic.name).option("includeHeaders", "true")
+            .options(**topic.options).load())
+
+
+def stream_topic(spark: SparkSession, topic: Topic, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Subscribe to a topic from its start; a restart resumes from the checkpoint.
+
+    Kafka takes the size of a micro-batch from ``options`` (maxOffsetsPerTrigger).
+    """
+    if topic.folder:
+        return (spark.readStream.schema(TOPIC_RECORDS).option("maxFilesPerTrigger", files_per_batch)
+                .parquet(topic.folder).filter(F.col("topic") == topic.name))
+    return (spark.readStream.format("kafka").option("subscribe", topic.name)
+            .option("startingOffsets", "earliest").options(**topic.options).load())
+
+
+def partition_report(records: DataFrame) -> DataFrame:
+    """Sends per partition of a topic."""
+    return records.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("sends"))

@@ -20,7 +20,7 @@ import logging
 from concurrent.futures import Future
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +34,7 @@ from feedlane.operators.keyed import with_row_key
 from feedlane.operators.sessions import user_sessions
 from feedlane.schemas import POST_COLUMNS
 from feedlane.sources.batch_tables import latest_per_key, write_batch
+from feedlane.sources.keyed_table import merged, one_source, write_rows
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +70,14 @@ def start_feed_read(feed: DataFrame, raw_path: str, checkpoint: str,
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def start_feed_rejects(feed: DataFrame, rejects_path: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Store the messages of a feed that are not one JSON object, with the reason."""
+    return (decode_feed(feed).rejects.writeStream.format("parquet").option("path", rejects_path)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
 POSTS_TABLE = T.StructType(
     [T.StructField(c, t) for c, t in [
         ("msg_id", T.LongType()), ("id", T.LongType()), ("text", T.StringType()),
@@ -266,24 +275,16 @@ def read_keyword_windows(spark: SparkSession, facts_path: str) -> DataFrame:
                                                 F.sum("usa").cast("bigint").alias("usa_posts"))
 
 
-def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Keep several queries of one application running; when one stops, stop the rest."""
-    spark.streams.awaitAnyTermination()
-    for q in queries:
-        if q.isActive:
-            q.stop()
-
-
 # --- streaming aggregates with small state ---------------------------------
 
 def _latest_counts_job(agg: DataFrame, path: str, checkpoint: str, key: str,
-                       trigger: dict | None, log_rows: bool = False) -> StreamingQuery:
+                       trigger: dict | None) -> StreamingQuery:
     """Write updated aggregate rows per batch; the newest row per key is current."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        if log_rows:
-            for row in df.orderBy(key).toLocalIterator():
-                log.info("interval %s: %s", row[key], row.asDict())
-        write_batch(_with_batch(df, batch_id), path)
+        updated = Observation(f"updated-{batch_id}")
+        write_batch(_with_batch(df, batch_id).observe(
+            updated, F.count(F.lit(1)).alias("rows"), F.min(key).alias("first"), F.max(key).alias("last")), path)
+        log.info("batch %s updated %s", batch_id, updated.get)
     return _start(agg, checkpoint, batch, trigger, output_mode="update")
 
 
@@ -301,7 +302,7 @@ def batch_monitor_counts(records: DataFrame, interval_ms: int = 5000) -> DataFra
 def start_batch_monitor(records: DataFrame, path: str, checkpoint: str, interval_ms: int = 5000,
                         trigger: dict | None = None) -> StreamingQuery:
     agg = batch_monitor_counts(records, interval_ms)
-    return _latest_counts_job(agg, path, checkpoint, "batch_ms", trigger, log_rows=True)
+    return _latest_counts_job(agg, path, checkpoint, "batch_ms", trigger)
 
 
 MONITOR_TABLE = T.StructType([
@@ -354,15 +355,11 @@ def start_dedup_records(records: DataFrame, path: str, checkpoint: str,
             .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-#: A keyed table's partitions: who wrote the batch, and its number among that writer's.
-KEYED_BATCH = ("writer", "batch_id")
-#: ``day`` (yyyymmdd) is when a record was sent; it orders the rows of all writers.
-KEYED_ROWS = T.StructType([
-    T.StructField("day", T.IntegerType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("id", T.LongType()), T.StructField("lang", T.StringType()),
-    T.StructField("location", T.StringType()), T.StructField("row_key", T.StringType()),
-    T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())])
+def start_invalid_values(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store the records of a topic whose values are not UTF-8 text, as they were read."""
+    return (records.filter(codecs.utf8_text("value").isNull()).writeStream.format("parquet").option("path", path)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def keyed_batch(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -372,12 +369,6 @@ def keyed_batch(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return with_row_key(decoded.rows).rows, decoded.rejects
 
 
-def reduce_batch(rows: DataFrame) -> DataFrame:
-    """One row per row key within a batch: the greatest (day, partition, offset)."""
-    return latest_per_key(rows, ["row_key"], ["day", "partition", "offset"],
-                          ["day", "partition", "offset", "id", "lang", "location"])
-
-
 def start_keyed_upsert(records: DataFrame, table_path: str, rejects_path: str,
                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert each non-empty micro-batch into the keyed table, once and whole.
@@ -389,26 +380,16 @@ def start_keyed_upsert(records: DataFrame, table_path: str, rejects_path: str,
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        if df.isEmpty():
-            df.unpersist()
-            return
-        rows, rejects = keyed_batch(df)
-        writer = F.lit(started.result())
-        for part, path in ((reduce_batch(rows), table_path), (rejects, rejects_path)):
-            write_batch(_with_batch(part.withColumn("writer", writer), batch_id), path, KEYED_BATCH)
+        if not df.isEmpty():
+            rows, rejects = keyed_batch(df)
+            for part, path in ((merged(one_source(rows, "topic")), table_path), (rejects, rejects_path)):
+                write_rows(part, path, F.lit(started.result()), F.lit(batch_id))
         df.unpersist()
     query = _start(records, checkpoint, batch, trigger)
     started.set_result(f"stream-{query.id}")
     return query
 
 
-def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed table's current rows: the newest (day, partition, offset) per row key."""
-    rows = _read(spark, table_path, KEYED_ROWS)
-    return latest_per_key(rows, ["row_key"], ["day", "partition", "offset"],
-                          ["id", "lang", "location", "day", "partition", "offset"])
-
-
 def start_preview(records: DataFrame, counts_path: str, checkpoint: str, num_rows: int = 20,
                   trigger: dict | None = None) -> StreamingQuery:
     """Print up to ``num_rows`` arriving records per batch, with record and partition counts."""

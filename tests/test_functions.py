@@ -45,6 +45,26 @@ def test_json_decode_defaults_and_rejects(spark):
     assert rows[12].id == 9
 
 
+@pytest.mark.parametrize("value,expected", [
+    ('{"id":10} {"id":11}', None), ('{"id":10}}', None), ("{'id':1}", None), ('{"id":1},{"id":2}', None), ('{"id":1}],[0', None),
+    ('{"id":1},0] x', None), ('{"id":1,}', None), ('{"a":"\t"}', None), ("\x0b{}", None), (None, None),
+    ('{"id":"5"}', (5, None, None)), ('{"id":1,"user":"x"}', (1, None, None)), ('{"id":1,"coordinates":[]}', (1, None, None)),
+    ('{"id":1,"user":{"id":"7"},"coordinates":{"coordinates":[1]}}', (1, 7, 1.0)), ('{"id":99999999999999999999}', (0, None, None)),
+    ('{"id":1,"id":2}', (2, None, None)), ('{"id":9223372036854775807}', (9223372036854775807, None, None)),
+])
+def test_exactly_one_json_object(spark, value, expected):
+    out = decode.json_decode(feed(spark, [value]))
+    assert [(r.id, r.user_id, r.lon) for r in out.rows.collect()] == ([expected] if expected else [])
+    assert out.rejects.count() == (expected is None)
+
+
+def test_values_that_are_not_utf8(spark):
+    records = spark.createDataFrame([(0, 1, bytearray(b"1,en,\xff,2")), (0, 2, bytearray(b"1,en,USA,2"))], "partition int, offset long, value binary")
+    out = decode.decode_topic_posts(records)
+    assert [r.offset for r in out.rows.collect()] == [2]
+    assert [(r.value, bytes(r.value_bytes), r.reason) for r in out.rejects.collect()] == [(None, b"1,en,\xff,2", "not_utf8")]
+
+
 def test_quarantine_reasons(spark):
     values = ['{"id":6,', '{"delete":{"status":{"id":5}}}', '{"id":1}', '{"id":2,"user":{}}', POST]
     got = {r.msg_id: r.reason for r in decode.feed_quarantine(feed(spark, values)).collect()}

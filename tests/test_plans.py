@@ -32,7 +32,7 @@ def test_scan_reads_only_needed_columns(spark, smallest):
     assert "ReadSchema: struct<key:binary,topic:string,partition:int,offset:bigint>" in text
 
 
-@pytest.mark.parametrize("job", [feed.json_decode, feed.keyword_filter, feed.first_per_id,
+@pytest.mark.parametrize("job", [feed.line_encode, feed.keyword_filter, feed.first_per_id,
                                  feed.ingest_funnel, topic.topic_value_formats])
 def test_each_message_is_parsed_once(spark, smallest, job):
-    assert plan(job(spark, smallest)).count("from_json") == 1
+    assert plan(job(spark, smallest)).count("parseJson") == 1

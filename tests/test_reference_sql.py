@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from feedlane.plans import archive, feed, keyed, pipelines, reference_sql, streams, topic
+from feedlane.plans import archive, feed, keyed, live, pipelines, reference_sql, streams, topic, tracing
 from tests.compare import diff
 
-MODULES = [feed, topic, keyed, archive, streams, pipelines]
+MODULES = [feed, topic, keyed, archive, streams, pipelines, live, tracing]
 
 
 def job(name):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlane.plans import reference_sql as R
 from feedlane.plans.keyed import backfill_lines, upsert_days
 from feedlane.sources import archive as archive_files
-from feedlane.sources.batch_tables import ensure_table
+from feedlane.sources.keyed_table import ensure_keyed_table, read_keyed_table
 from feedlane.sources.tables import read_table, stream_folder
 from feedlane.streaming import jobs
 from tests.compare import diff
@@ -44,16 +44,16 @@ def run(query):
 def test_feed_read_exactly_once_across_restart(spark, smallest, work):
     landing = f"{work}/landing"
     land(spark, smallest, "feed_messages", landing, where="msg_id % 2 = 0")
-    run(jobs.start_feed_read(stream_folder(spark, landing, "feed_messages"), f"{work}/raw", f"{work}/ckpt"))
+    run(jobs.start_feed_read(stream_folder(spark, landing, "feed_messages", 1), f"{work}/raw", f"{work}/ckpt"))
     land(spark, smallest, "feed_messages", landing, where="msg_id % 2 = 1")
-    run(jobs.start_feed_read(stream_folder(spark, landing, "feed_messages"), f"{work}/raw", f"{work}/ckpt"))
+    run(jobs.start_feed_read(stream_folder(spark, landing, "feed_messages", 1), f"{work}/raw", f"{work}/ckpt"))
     assert diff(spark.read.parquet(f"{work}/raw"), smallest, SQL["feed_read"]) is None
 
 
 def test_feed_decode_and_quarantine_many_batches(spark, smallest, work):
     landing = f"{work}/landing"
     land(spark, smallest, "feed_messages", landing, parts=7)
-    run(jobs.start_feed_decode(stream_folder(spark, landing, "feed_messages"), f"{work}/posts",
+    run(jobs.start_feed_decode(stream_folder(spark, landing, "feed_messages", 1), f"{work}/posts",
                                f"{work}/quarantine", f"{work}/ckpt"))
     posts = spark.read.schema(jobs.POSTS_TABLE).parquet(f"{work}/posts").drop("batch_id")
     assert diff(posts, smallest, SQL["json_decode"]) is None
@@ -64,10 +64,9 @@ def test_feed_decode_and_quarantine_many_batches(spark, smallest, work):
 def test_archive_across_stop_and_restart(spark, smallest, work):
     landing = f"{work}/landing"
     land(spark, smallest, "topic_records", landing, where="offset % 3 = 0")
-    from feedlane.sources.topic import stream_topic
-    run(archive_files.start_archive(stream_topic(spark, landing), f"{work}/archive", f"{work}/ckpt"))
+    run(archive_files.start_archive(stream_folder(spark, landing, "topic_records", 1), f"{work}/archive", f"{work}/ckpt"))
     land(spark, smallest, "topic_records", landing, where="offset % 3 <> 0")
-    run(archive_files.start_archive(stream_topic(spark, landing), f"{work}/archive", f"{work}/ckpt"))
+    run(archive_files.start_archive(stream_folder(spark, landing, "topic_records", 1), f"{work}/archive", f"{work}/ckpt"))
     assert diff(archive_files.read_archive(spark, f"{work}/archive"), smallest,
                 SQL["topic_to_archive"]) is None
     folders = [d for d in os.listdir(f"{work}/archive") if not d.startswith("_")]
@@ -77,14 +76,14 @@ def test_archive_across_stop_and_restart(spark, smallest, work):
 def test_keyed_upsert_replay_changes_nothing(spark, smallest, work):
     landing = f"{work}/landing"
     land(spark, smallest, "topic_records", landing, parts=4)
-    ensure_table(spark, f"{work}/keyed", jobs.KEYED_ROWS, jobs.KEYED_BATCH)
-    run(jobs.start_keyed_upsert(stream_folder(spark, landing, "topic_records"), f"{work}/keyed",
+    ensure_keyed_table(spark, f"{work}/keyed")
+    run(jobs.start_keyed_upsert(stream_folder(spark, landing, "topic_records", 1), f"{work}/keyed",
                                 f"{work}/rejects", f"{work}/ckpt"))
-    first = jobs.read_keyed_table(spark, f"{work}/keyed").collect()
+    first = read_keyed_table(spark, f"{work}/keyed").collect()
     # A second checkpoint replays every batch id into the same table.
-    run(jobs.start_keyed_upsert(stream_folder(spark, landing, "topic_records"), f"{work}/keyed",
+    run(jobs.start_keyed_upsert(stream_folder(spark, landing, "topic_records", 1), f"{work}/keyed",
                                 f"{work}/rejects", f"{work}/ckpt-replay"))
-    again = jobs.read_keyed_table(spark, f"{work}/keyed")
+    again = read_keyed_table(spark, f"{work}/keyed")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))
     assert diff(again.select("row_key", "id", "lang", "location"), smallest,
                 SQL["topic_keyed_upsert"]) is None
@@ -94,14 +93,14 @@ def test_writers_of_one_keyed_table_keep_each_others_rows(spark, smallest, work)
     keyed_path, rejects = f"{work}/keyed", f"{work}/rejects"
     records, archived = (read_table(spark, smallest, t) for t in ("topic_records", "archive_lines"))
     land(spark, smallest, "topic_records", f"{work}/landing", parts=2)
-    ensure_table(spark, keyed_path, jobs.KEYED_ROWS, jobs.KEYED_BATCH)
+    ensure_keyed_table(spark, keyed_path)
 
     def stream(folder, checkpoint):
-        run(jobs.start_keyed_upsert(stream_folder(spark, folder, "topic_records"), keyed_path, rejects,
+        run(jobs.start_keyed_upsert(stream_folder(spark, folder, "topic_records", 1), keyed_path, rejects,
                                     f"{work}/{checkpoint}"))
 
     def rows():
-        return {tuple(r) for r in jobs.read_keyed_table(spark, keyed_path).collect()}
+        return {tuple(r) for r in read_keyed_table(spark, keyed_path).collect()}
 
     stream(f"{work}/landing", "ckpt")
     streamed = rows()
@@ -130,14 +129,14 @@ def test_writers_of_one_keyed_table_keep_each_others_rows(spark, smallest, work)
 def test_stream_equals_batch(spark, smallest, work, name, start, read, table):
     landing = f"{work}/landing"
     land(spark, smallest, table, landing, parts=6)
-    run(start(stream_folder(spark, landing, table), f"{work}/out", f"{work}/ckpt"))
+    run(start(stream_folder(spark, landing, table, 1), f"{work}/out", f"{work}/ckpt"))
     assert diff(read(spark, f"{work}/out"), smallest, SQL[name]) is None
 
 
 def test_dedup_records_across_batches(spark, smallest, work):
     landing = f"{work}/landing"
     land(spark, smallest, "topic_records", landing, parts=6)
-    run(jobs.start_dedup_records(stream_folder(spark, landing, "topic_records"), f"{work}/out",
+    run(jobs.start_dedup_records(stream_folder(spark, landing, "topic_records", 1), f"{work}/out",
                                  f"{work}/ckpt"))
     assert diff(spark.read.parquet(f"{work}/out"), smallest, SQL["stream_dedup_records"]) is None
 
@@ -145,7 +144,7 @@ def test_dedup_records_across_batches(spark, smallest, work):
 def test_late_quarantine_splits_posts(spark, smallest, work):
     landing = f"{work}/landing"
     land(spark, smallest, "feed_messages", landing, parts=3)
-    run(jobs.start_late_quarantine(stream_folder(spark, landing, "feed_messages"), f"{work}/late",
+    run(jobs.start_late_quarantine(stream_folder(spark, landing, "feed_messages", 1), f"{work}/late",
                                    f"{work}/posts", f"{work}/ckpt"))
     late = spark.read.schema(jobs.LATE_TABLE).parquet(f"{work}/late").drop("batch_id")
     assert diff(late, smallest, SQL["stream_late_quarantine"]) is None
