@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import bisect
 import os
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,10 @@ from feedlane.llm.staging import staged
 PIECES = ("doc_id bigint, piece int, start long, length long, ids_crc32 long")
 #: Entries a task's word cache holds before it starts anew.
 CACHED_WORDS = 1_000_000
+PLAIN = (string.ascii_letters + string.digits).encode()
+MARKS = string.punctuation.replace("'", "").encode()
+#: A sequence with more room than this share of its length is packed again with those of other groups.
+ROOM = 1 / 64
 
 
 class WordIds:
@@ -40,12 +46,32 @@ class WordIds:
             split = [t.split() for t in texts[i:i + 256]]
             if len(self.ids) > CACHED_WORDS:
                 self.ids.clear()
-            new = list(set().union(*split) - self.ids.keys())
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-            self.ids.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+            new = set().union(*split) - self.ids.keys()
+            parts = {w: bare_parts(w) for w in new}
+            self.learn(list(set(chain.from_iterable(parts.values())) - self.ids.keys()))
+            self.ids.update((w, b"".join(map(self.ids.__getitem__, own))) for w, own in parts.items() if len(own) > 1)
             for words in split:
                 yield b"".join(map(self.ids.__getitem__, words))
 
+    def learn(self, new: list[bytes]) -> None:
+        """Remember the ids of new words."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)]
+        ends = np.cumsum([0, *map(len, found)]) * 4
+        data = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+        self.ids.update(zip(new, map(data.__getitem__, map(slice, ends[:-1].tolist(), ends[1:].tolist()))))
+
+
+def bare_parts(word: bytes) -> tuple[bytes, ...]:
+    """``word`` cut between letters or digits and the marks around them, as the tokenizer cuts it too.
+
+    Only ASCII is told apart here; apostrophes belong to words.
+    """
+    right = word.rstrip(MARKS)
+    bare = right.lstrip(MARKS)
+    if len(bare) == len(word) or not bare or bare[0] not in PLAIN or bare[-1] not in PLAIN:
+        return (word,)
+    return tuple(p for p in (right[:len(right) - len(bare)], bare, word[len(right):]) if p)
+
 
 @lru_cache(maxsize=1)
 def word_ids(tokenizer_json: str) -> WordIds:
@@ -139,33 +165,53 @@ def _exchange(items: list[int], lengths: np.ndarray, size: int, gap: int) -> lis
     one = [(n, i) for n, i in own if size - gap <= n < size]
     if one:
         return [min(one)[1]]
-    two = [(n + m, i, j) for k, (n, i) in enumerate(own[:32]) for m, j in own[k + 1:32] if size - gap <= n + m < size]
-    return list(min(two)[1:]) if two else None
+    if len(own) < 2:
+        return None
+    own.sort()
+    n = np.array([n for n, _ in own])
+    other = np.maximum(np.searchsorted(n, size - gap - n), np.arange(1, len(n) + 1))  # the shortest later one that will do
+    both = n[:-1] + n[np.minimum(other[:-1], len(n) - 1)]
+    both = np.where((other[:-1] < len(n)) & (both < size), both, size)
+    k = int(both.argmin())
+    return [own[k][1], own[other[k]][1]] if both[k] < size else None
 
 
 def pack(pieces: DataFrame, capacity: int, group_rows: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to pieces of at most ``capacity``.
 
-    Pieces are dealt evenly into groups of about ``group_rows``, packed side by side;
-    each group leaves less than one sequence of waste more than a single search would.
+    Pieces are dealt evenly into groups of about ``group_rows``, packed side by side.
+    Sequences that stay underfull are dealt anew and packed with those of other groups,
+    until one group holds them all or a round needs no fewer sequences than before.
     ``pieces`` must be a stored table, as a row's group comes from its place there.
     """
-    groups = max(1, -(-pieces.count() // group_rows))
-
-    def fill_group(rows: pd.DataFrame) -> pd.DataFrame:
-        lengths = rows["length"].to_numpy()
-        bins = local_search(best_fit(lengths, capacity), lengths, capacity)
-        order = np.concatenate([np.array(b) for b in bins])
-        sizes = np.array([len(b) for b in bins])
-        ends = np.cumsum(lengths[order])
-        first = np.repeat(np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes)
-        out = rows.iloc[order].copy()
-        out["sequence_id"] = rows["group"].iloc[0] * (1 << 32) + np.repeat(np.arange(len(bins)), sizes)
-        out["offset"] = ends - lengths[order] - (ends - lengths[order])[first]
-        return out.drop(columns="group")
-
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    return dealt.groupBy("group").applyInPandas(fill_group, PIECES + ", sequence_id long, offset long")
+    columns, done, turn, before = pieces.columns, None, 0, None
+    while True:
+        groups = max(1, -(-pieces.count() // group_rows))
+
+        def fill_group(rows: pd.DataFrame) -> pd.DataFrame:
+            lengths = rows["length"].to_numpy()
+            bins = local_search(best_fit(lengths, capacity), lengths, capacity)
+            order = np.concatenate([np.array(b) for b in bins])
+            sizes = np.array([len(b) for b in bins])
+            ends = np.cumsum(lengths[order])
+            last = np.cumsum(sizes) - 1
+            fill = np.diff(ends[last], prepend=0)
+            out = rows.iloc[order].copy()
+            out["sequence_id"] = (turn << 56) + (int(rows["group"].iloc[0]) << 20) + np.repeat(np.arange(len(bins)), sizes)
+            out["offset"] = ends - lengths[order] - np.repeat(ends[last] - fill, sizes)
+            out["underfull"] = np.repeat(fill < capacity * (1 - ROOM), sizes)
+            return out.drop(columns="group")
+
+        dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(turn)), F.lit(groups)))
+        packed = staged(dealt.groupBy("group").applyInPandas(fill_group, PIECES + ", sequence_id long, offset long, underfull boolean"), "packed")
+        used = packed.select("sequence_id").distinct().count()
+        if groups == 1 or used == before:
+            done = packed if done is None else done.unionByName(packed)
+            return done.drop("underfull")
+        full, rest = packed.filter("not underfull"), packed.filter("underfull")
+        done = full if done is None else done.unionByName(full)
+        before = rest.select("sequence_id").distinct().count()
+        pieces, turn = rest.select(columns), turn + 1
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:

@@ -88,7 +88,7 @@ def test_candidates_are_reconciled_over_the_whole_document():
 def test_packing_places_every_token_once(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         source = f.read()
-    docs = documents(spark, [(i, prose(i, 5 + i * 7 % 400)) for i in range(120)] + [(200, prose(7, 4000)), (201, "a<|endoftext|>b\x1cΣ É")])
+    docs = documents(spark, [(i, prose(i, 5 + i * 7 % 400)) for i in range(120)] + [(200, prose(7, 4000)), (201, "a<|endoftext|>b\x1cΣ É"), (202, "(don't) 'tis—. x. \"I'll,\" 3.5% e\u0301, (\u0301a) .a' ''s, a—, --")])
     got = packing.pack_documents(docs, source, capacity=512).toPandas()
     by_place = got.sort_values(["sequence_id", "offset"])
     assert (by_place.groupby("sequence_id").length.cumsum() - by_place.length == by_place.offset).all()
@@ -105,6 +105,30 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(empty(spark), source).count() == 0
 
 
+def test_underfull_sequences_of_all_groups_meet(spark):
+    rng = np.random.default_rng(2)
+    for lengths in (rng.integers(5, 90, 600), np.full(90, 60), rng.integers(1, 101, 300)):
+        rows = [(i, 0, 0, int(n), 0) for i, n in enumerate(lengths)]
+        got = packing.pack(spark.createDataFrame(rows, packing.PIECES), 100, 40).toPandas()
+        assert sorted(got.doc_id) == list(range(len(lengths)))
+        by_place = got.sort_values(["sequence_id", "offset"])
+        assert (by_place.groupby("sequence_id").length.cumsum() - by_place.length == by_place.offset).all()
+        assert got.groupby("sequence_id").length.sum().max() <= 100
+        alone = len(packing.local_search(packing.best_fit(lengths, 100), lengths, 100))
+        assert got.sequence_id.nunique() <= 1.02 * alone + 1
+
+
+def test_two_items_are_found_in_a_whole_bin():
+    rng = np.random.default_rng(0)
+    for _ in range(2000):
+        lengths = rng.integers(1, 40, rng.integers(2, 60))
+        size, gap = int(rng.integers(2, 60)), int(rng.integers(1, 10))
+        fit = [int(n + m) for i, n in enumerate(lengths) for m in lengths[i + 1:] if size - gap <= n + m < size]
+        got = packing._exchange(list(range(len(lengths))), lengths, size, gap)
+        if size > gap and not any(size - gap <= n < size for n in lengths):
+            assert (int(lengths[got].sum()) if got else None) == min(fit, default=None)
+
+
 def test_local_search_empties_a_bin():
     lengths = np.array([6, 3, 4, 5])
     assert len(packing.local_search([[0], [1, 2], [3]], lengths, 10)) == 2
