@@ -28,7 +28,9 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
     returns those that are alike.
 
     In each round every bucket names one member, and the others are compared with it
-    alone.  Groups found so far count as one, so a bucket whose members are all in one
+    alone.  First it names the member with the most company in all its buckets: where many
+    copies were made from one text, and are less like each other, that is the text itself.
+    Groups found so far count as one, so a bucket whose members are all in one
     group is done; that settles large groups of copies in time linear in their rows.
     Members that are still apart are compared with each other group in their bucket,
     member by member, once that takes few pairs or the rounds link little more, so no
@@ -36,8 +38,10 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
     """
     spark = members.sparkSession
     members = members.select("bucket", "node", "mark")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     open_rows = staged(members.join(shared, "bucket").withColumn("component", F.col("node")), "open-buckets")
+    company = open_rows.groupBy("node").agg((-F.sum("n")).alias("o"))
+    open_rows = open_rows.drop("n")
     edges, tried, turn, fruitful = None, None, 0, True
     while True:
         sizes = open_rows.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -52,8 +56,8 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
                      .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
                      .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= common))
         else:
-            order = F.xxhash64(F.lit(turn), "node") if turn else F.col("node")
-            named = open_rows.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "node", "component", "mark")).alias("m"))
+            ordered = open_rows.withColumn("o", F.xxhash64(F.lit(turn), "node")) if turn else open_rows.join(company, "node")
+            named = ordered.groupBy("bucket").agg(F.min(F.struct("o", "node", "component", "mark")).alias("m"))
             pairs = (open_rows.join(named, "bucket").filter((F.col("component") != F.col("m.component")) & near(F.col("mark"), F.col("m.mark")))
                      .select(F.least("node", "m.node").alias("a"), F.greatest("node", "m.node").alias("b"), "node",
                              F.col("m.o").alias("o")))

@@ -16,11 +16,11 @@ from feedlane.llm.words import BASE, mix, shingles, slices, words_of
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Coordinates of a signature: BANDS bands of ROWS.  A pair at similarity 0.8 agrees in
-#: no band with a probability of (1 - 0.8**4)**24, three in a million.
-BANDS, ROWS = 24, 4
-#: Bands a pair has to share before its texts are compared: at similarity 0.8 ten are
-#: expected, and fewer than two happen once in 18,000 pairs.
-COMMON_BANDS = 2
+#: no band with a probability of (1 - 0.8**6)**24, seven in ten thousand; at 0.5 one pair in three
+#: agrees in some band.
+BANDS, ROWS = 24, 6
+#: Bands a pair has to share before its texts are compared.
+COMMON_BANDS = 1
 
 SIGNED = "doc_id long, node long, check long, size long, bands array<long>, elements binary"
 
