@@ -4,82 +4,61 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlane.llm.staging import staged
 from feedlane.operators.graph import connected_components
 
-#: Buckets go on to be compared in full once that takes so few pairs per member.
-PAIRS_PER_MEMBER = 0.25
-#: ... or once a round confirms a smaller share of its comparisons than this.
-FRUITFUL = 0.1
-#: ... or links so few of the members that are still open.
-WORTHWHILE = 0.01
-
 
 def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
-                  verify: Callable[[DataFrame], DataFrame], common: int = 1) -> DataFrame:
+                  verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(node, component) of every node that a verified link joins to another.
 
-    ``members`` holds (bucket, node, mark); nodes that share a bucket may be alike.
-    Like nodes share at least ``common`` buckets, and ``near`` holds for their marks, which
-    drops chance pairs before they are stored.  ``verify`` takes distinct pairs (a, b) and
-    returns those that are alike.
+    ``members`` holds (bucket, node, mark); nodes that share a bucket may be alike if
+    ``near`` holds for their marks.  ``verify`` takes distinct pairs (a, b) and returns those
+    that are alike.
 
-    In each round every bucket names one member, and the others are compared with it
-    alone.  First it names the member with the most company in all its buckets: where many
-    copies were made from one text, and are less like each other, that is the text itself.
-    Groups found so far count as one, so a bucket whose members are all in one
-    group is done; that settles large groups of copies in time linear in their rows.
-    Members that are still apart are compared with each other group in their bucket,
-    member by member, once that takes few pairs or the rounds link little more, so no
-    link is lost.
+    In each round every bucket names some members, one at first and twice as many each time,
+    and compares the others with them alone.  It names those with the most company in all their
+    buckets first: where many copies were made from one text, and are less like each other, that
+    is the text itself.  Groups found so far count as one, so a bucket whose members
+    are all in one group is done.  As soon as comparing all members that are still apart takes
+    no more pairs than the named ones would, that is done instead, and the bucket is done too: no
+    link is lost, and large groups of copies take time in proportion to their rows.
     """
     spark = members.sparkSession
-    members = members.select("bucket", "node", "mark")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    open_rows = staged(members.join(shared, "bucket").withColumn("component", F.col("node")), "open-buckets")
+    open_rows = staged(members.select("bucket", "node", "mark").join(shared, "bucket"), "open-buckets")
     company = open_rows.groupBy("node").agg((-F.sum("n")).alias("o"))
-    open_rows = open_rows.drop("n")
-    edges, tried, turn, fruitful = None, None, 0, True
-    while True:
+    open_rows = staged(open_rows.join(company, "node").select("bucket", "node", "mark", "o", F.col("node").alias("component")), "open-buckets")
+    edges, tried, named = None, None, 1
+    while not open_rows.isEmpty():
         sizes = open_rows.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        buckets = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"))
-        rows, pairs = buckets.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()
-        if not pairs:
-            break
-        last = pairs <= PAIRS_PER_MEMBER * rows or not fruitful
-        if last:
-            other = open_rows.select("bucket", F.col("node").alias("b"), F.col("component").alias("c"), F.col("mark").alias("m"))
-            pairs = (open_rows.join(other, "bucket").filter((F.col("component") < F.col("c")) & near(F.col("mark"), F.col("m")))
-                     .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-                     .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= common))
-        else:
-            ordered = open_rows.withColumn("o", F.xxhash64(F.lit(turn), "node")) if turn else open_rows.join(company, "node")
-            named = ordered.groupBy("bucket").agg(F.min(F.struct("o", "node", "component", "mark")).alias("m"))
-            pairs = (open_rows.join(named, "bucket").filter((F.col("component") != F.col("m.component")) & near(F.col("mark"), F.col("m.mark")))
-                     .select(F.least("node", "m.node").alias("a"), F.greatest("node", "m.node").alias("b"), "node",
-                             F.col("m.o").alias("o")))
-            if not turn:  # most buckets of a group name the same member: one comparison each will do
-                pairs = pairs.groupBy("node").agg(F.min(F.struct("o", "a", "b")).alias("p")).select("p.a", "p.b")
-        pairs = pairs.select("a", "b").distinct()
+        apart = (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2
+        last = staged(sizes.groupBy("bucket").agg((apart <= named * F.sum("n")).alias("last")), "bucket-sizes")
+        rows = open_rows.join(last, "bucket")
+        order = F.row_number().over(Window.partitionBy("bucket").orderBy("o", "node"))
+        some = rows.filter("not last").withColumn("rank", order).filter(F.col("rank") <= named)
+        pairs = None
+        for part, others in ((rows.filter("last"), rows.filter("last")), (rows.filter("not last"), some)):
+            other = others.select("bucket", F.col("node").alias("b"), F.col("component").alias("c"), F.col("mark").alias("m"))
+            found = (part.join(other, "bucket").filter((F.col("component") != F.col("c")) & near(F.col("mark"), F.col("m")))
+                     .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
+            pairs = found if pairs is None else pairs.unionByName(found)
+        pairs = pairs.distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = staged(pairs, "pairs")
         tried = pairs if tried is None else tried.unionByName(pairs)
         found = staged(verify(pairs), "links")
         edges = found if edges is None else edges.unionByName(found)
-        if last:
-            break
-        fruitful = found.count() >= max(FRUITFUL * pairs.count(), WORTHWHILE * rows)
         groups = connected_components(edges)
-        open_rows = open_rows.select("bucket", "node", "mark").join(groups, "node", "left").select(
-            "bucket", "node", "mark", F.coalesce("component", "node").alias("component"))
-        several = open_rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
-            .filter("x < y").select("bucket")
-        open_rows = staged(open_rows.join(several, "bucket"), "open-buckets")
-        turn += 1
+        left = rows.filter("not last").select("bucket", "node", "mark", "o").join(groups, "node", "left").select(
+            "bucket", "node", "mark", "o", F.coalesce("component", "node").alias("component"))
+        several = left.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("bucket")
+        open_rows = staged(left.join(several, "bucket"), "open-buckets")
+        named *= 2
     if edges is None:
         return spark.createDataFrame([], "node long, component long")
     return connected_components(edges)

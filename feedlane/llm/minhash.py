@@ -19,8 +19,6 @@ SIMILARITY = 0.8
 #: no band with a probability of (1 - 0.8**6)**24, seven in ten thousand; at 0.5 one pair in three
 #: agrees in some band.
 BANDS, ROWS = 24, 6
-#: Bands a pair has to share before its texts are compared.
-COMMON_BANDS = 1
 
 SIGNED = "doc_id long, node long, check long, size long, bands array<long>, elements binary"
 
@@ -160,7 +158,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     members = classes.select(F.posexplode("bands").alias("band", "value"), "node", "size").select(
         F.xxhash64("band", "value").alias("bucket"), "node", F.col("size").alias("mark"))
     groups = linked_groups(members, lambda x, y: F.least(x, y) >= least * F.greatest(x, y),
-                           lambda pairs: similar_pairs(pairs, told, least), COMMON_BANDS)
+                           lambda pairs: similar_pairs(pairs, told, least))
     named = classes.select("node", "check", "class_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("class_id").alias("group_id"))
