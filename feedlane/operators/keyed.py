@@ -96,3 +96,33 @@ def first_row_per_id(rows: DataFrame) -> DataFrame:
             .agg(F.min_by(F.struct("lang", "location"), "row_key").alias("first"),
                  F.count(F.lit(1)).alias("row_keys"))
             .select("id", "first.lang", "first.location", "row_keys"))
+
+
+#: A row key's id in plain decimal, its lang up to the next dot, and its location.
+ROW_KEY = r"(?s)^rowkey\.(0|-?[1-9][0-9]*)\.([^.]*)\.(.*)\.\z"
+
+
+def checked_rows(cells: DataFrame, family: str = KEYED_FAMILY) -> DataFrame:
+    """Per row key its newest cells beside the values that the key gives; id is null if the key cannot be read."""
+    own = cells.filter(F.col("family") == family)
+    newest = {q: F.max_by(F.when(F.col("qualifier") == q, F.col("value")), F.when(F.col("qualifier") == q, F.col("version")))
+              for q in KEYED_QUALIFIERS}
+    rows = own.groupBy("row_key").agg(F.max("version").alias("version"), *(c.alias(f"cell_{q}") for q, c in newest.items()))
+    part = lambda i: F.when(F.col("row_key").rlike(ROW_KEY), F.regexp_extract("row_key", ROW_KEY, i))
+    return rows.withColumns({"id": part(1).try_cast("bigint"), "lang": part(2), "location": part(3)})
+
+
+def wrong_cells(checked: DataFrame) -> DataFrame:
+    """The rows with missing or damaged cells, and which these are."""
+    right = {"id": codecs.long_to_bytes("id"), "lang": codecs.utf8_bytes("lang"), "location": codecs.utf8_bytes("location")}
+    cell = {q: F.col(f"cell_{q}") for q in right}
+    missing = F.array_compact(F.array(*(F.when(cell[q].isNull(), q) for q in right)))
+    damaged = F.array_compact(F.array(*(F.when(cell[q] != right[q], q) for q in right)))
+    return checked.withColumns({"missing": missing, "damaged": damaged}).filter((F.size("missing") > 0) | (F.size("damaged") > 0))
+
+
+def restored_cells(wrong: DataFrame) -> DataFrame:
+    """The right cells in place of missing and damaged ones, as newest versions."""
+    cells = cells_encode(wrong, keep=("version", "missing", "damaged"))
+    return (cells.filter(F.array_contains(F.concat("missing", "damaged"), F.col("qualifier")))
+            .select("row_key", "family", "qualifier", "value", (F.col("version") + 1).alias("version")))

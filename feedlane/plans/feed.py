@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane.functions.lines import encode_line
-from feedlane.operators import approx, decode, filters, graph, language, posts, similarity, trends
+from feedlane.operators import approx, decode, filters, graph, language, members, posts, similarity, states, trends
 from feedlane.operators.ingest import ingest_funnel as funnel, ingest_latency_stats as latency
 from feedlane.operators.ingest import phrase_match_counts as phrase_counts
 from feedlane.operators import keyed as keyed_ops
@@ -120,6 +120,16 @@ def author_retention(spark: SparkSession, root: str) -> DataFrame:
     return trends.author_retention(decoded_feed(spark, root))
 
 
+def feed_member_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every member that feed messages carry, with its types and when it was seen."""
+    return members.feed_member_profile(table(spark, root, "feed_messages"))
+
+
+def tracked_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per US state and the share of them on the tracked subject."""
+    return states.tracked_share_by_state(decoded_feed(spark, root))
+
+
 def posts_per_box(spark: SparkSession, root: str) -> DataFrame:
     return posts.posts_per_box(decoded_feed(spark, root), table(spark, root, "geo_boxes"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedlane.operators import decode, keyed
 from feedlane.plans.common import scratch, table
 from feedlane.sources import archive as archive_files
-from feedlane.sources.keyed_table import ensure_keyed_table, merged, one_source, read_keyed_table, seed_rows, write_rows
+from feedlane.sources.keyed_table import current_batches, ensure_keyed_table, merged, one_source, read_keyed_table, seed_rows, write_rows
 from feedlane.sources.tables import stream_table
 from feedlane.sources.views import view_query
 from feedlane.streaming.jobs import keyed_batch, start_keyed_upsert
@@ -95,7 +95,7 @@ def keyed_table_shared_load(spark: SparkSession, root: str) -> DataFrame:
     upsert_days(table(spark, root, "topic_records"), path, rejects)
     backfill_lines(table(spark, root, "archive_lines"), path, rejects)
     query.awaitTermination()
-    return read_keyed_table(spark, path).select("row_key", "id", "lang", "location", "sources")
+    return read_keyed_table(spark, path, "sources").drop("day", "partition", "offset")
 
 
 def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -123,3 +123,57 @@ def keyed_table_compaction(spark: SparkSession, root: str) -> DataFrame:
     current = spark.read.parquet(archive_files.latest_version(spark, work))
     return current.select("row_key", "family", "qualifier", F.hex("value").alias("value_hex"), "version")
 
+
+
+def replay_shuffled(records: DataFrame, table_path: str, rejects_path: str, groups: int = 3) -> None:
+    """Apply every daily batch twice, each time in another order: days go in groups by a hash, not by date."""
+    day = F.to_date("timestamp")
+    for turn in (1, 2):
+        for group in range(groups):
+            upsert_days(records.filter(F.pmod(F.xxhash64(day, F.lit(turn)), F.lit(groups)) == group), table_path, rejects_path)
+
+
+def changed_rows(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Rows of the first keyed table that the second lacks or holds with another winning write or other values."""
+    own = ["id", "lang", "location", "day", "partition", "offset"]
+    other = second.select("row_key", F.struct(*own).alias("second"))
+    return (first.select("row_key", F.struct(*own).alias("first")).join(other, "row_key", "left")
+            .filter(~F.col("first").eqNullSafe(F.col("second"))))
+
+
+def keyed_table_replay_report(spark: SparkSession, root: str) -> DataFrame:
+    """Load one keyed table in order and one with replays in disorder, and count the differences per batch.
+
+    Rows that changed, none if writes are replay-safe, are stored with both winning writes.
+    """
+    work = scratch(spark, "keyed_table_replay_report")
+    records = table(spark, root, "topic_records")
+    upsert_days(records, f"{work}/once", f"{work}/rejects")
+    replay_shuffled(records, f"{work}/replayed", f"{work}/rejects-replayed")
+    first, second = (read_keyed_table(spark, f"{work}/{t}") for t in ("once", "replayed"))
+    changed_rows(first, second).write.parquet(f"{work}/changed")
+    changed = spark.read.parquet(f"{work}/changed").groupBy(F.col("first.day").alias("batch_id")).agg(F.count(F.lit(1)).alias("changed"))
+    written = current_batches(spark, f"{work}/once").groupBy(F.col("day").alias("batch_id")).agg(F.count(F.lit(1)).alias("written"))
+    winners = second.groupBy(F.col("day").alias("batch_id")).agg(F.count(F.lit(1)).alias("winners"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("written", "winners", "changed")]
+    return written.join(winners, "batch_id", "left").join(changed, "batch_id", "left").select("batch_id", *counts)
+
+
+def repair_cells(cells: DataFrame, restored_path: str, unreadable_path: str) -> DataFrame:
+    """Restore missing and damaged cells from their row keys; returns what was wrong in each row.
+
+    The restored cells, newer than all of their row's, are stored in ``restored_path`` in the
+    cells' columns: the repaired table is both together.  Row keys that cannot be read are
+    stored apart.
+    """
+    checked = keyed.checked_rows(cells)
+    checked.filter("id is null").select("row_key").write.parquet(unreadable_path)
+    wrong = keyed.wrong_cells(checked.filter("id is not null"))
+    keyed.restored_cells(wrong).write.parquet(restored_path)
+    return wrong.select("row_key", "missing", "damaged", "id", "lang", "location")
+
+
+def keyed_table_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Find and restore the keyed table's missing and damaged cells."""
+    work = scratch(spark, "keyed_table_repair")
+    return repair_cells(table(spark, root, "keyed_cells"), f"{work}/restored", f"{work}/unreadable")

@@ -55,4 +55,4 @@ def live_ingest_service(spark: SparkSession, root: str, files_per_batch: int = F
     feed = stream_table(spark, root, "feed_messages", files_per_batch)
     queries = start_ingest(feed, topic_log.Topic(TOPIC, f"{folder}/topic"), folder, files_per_batch=files_per_batch)
     supervise(queries, caught_up(queries))
-    return read_keyed_table(spark, f"{folder}/keyed").select("row_key", "id", "lang", "location", "messages")
+    return read_keyed_table(spark, f"{folder}/keyed", "messages").drop("day", "partition", "offset")

@@ -11,6 +11,8 @@ their tests check them against exact computations instead.
 
 from __future__ import annotations
 
+from feedlane.operators.states import STATES
+
 # Token, folder-name and line patterns (RE2 syntax, same meaning as in Spark).
 _TOKEN = r"[#@]?[\p{L}\p{N}_]+"
 _BATCH_DIR = r"(?:^|/)(?:record-|batch_ms=)([0-9]+)(?:/|$)"
@@ -18,6 +20,8 @@ _LOSSLESS = r"(?s)^([^,]*),([^,]*),(.*),([^,]*)$"
 _INT = r"^[+-]?[0-9]+$"
 _CREATED = "%a %b %d %H:%M:%S %z %Y"
 
+STATES_BY_NAME = str({code.lower(): code for code in STATES} | {name.lower(): code for code, name in STATES.items()})
+
 # Feed messages classified and decoded into flat posts.
 DECODED_POSTS_CTE = rf"""
 classified AS (
@@ -752,6 +756,65 @@ FROM (
     FROM written GROUP BY row_key) w ON k.row_key = w.row_key)"""
 
 
+KEYED_TABLE_REPLAY_REPORT_SQL = f"""WITH {TOPIC_POSTS_CTE},
+won AS ({KEYED_UPSERT_SQL}),
+written AS (
+  SELECT CAST(strftime(timezone('UTC', "timestamp"), '%Y%m%d') AS INTEGER) AS batch_id, count(DISTINCT row_key) AS written
+  FROM topic_posts GROUP BY 1)
+SELECT batch_id, written, (SELECT count(*) FROM won WHERE won.batch_id = w.batch_id) AS winners, CAST(0 AS BIGINT) AS changed
+FROM written w"""
+
+_ROW_KEY = r"(?s)^rowkey\.(0|-?[1-9][0-9]*)\.([^.]*)\.(.*)\.$"
+
+KEYED_TABLE_REPAIR_SQL = f"""WITH {KEYED_ROWS_CTE},
+cells AS (
+  SELECT row_key, max(value) FILTER (WHERE qualifier = 'id') AS c_id, max(value) FILTER (WHERE qualifier = 'lang') AS c_lang,
+         max(value) FILTER (WHERE qualifier = 'location') AS c_location
+  FROM newest WHERE family = 'twitter' GROUP BY row_key
+), keyed AS (
+  SELECT *, TRY_CAST(regexp_extract(row_key, '{_ROW_KEY}', 1) AS BIGINT) AS id, regexp_extract(row_key, '{_ROW_KEY}', 2) AS lang,
+         regexp_extract(row_key, '{_ROW_KEY}', 3) AS location
+  FROM cells WHERE regexp_matches(row_key, '{_ROW_KEY}')
+)
+SELECT * FROM (
+  SELECT row_key,
+    list_filter([CASE WHEN c_id IS NULL THEN 'id' END, CASE WHEN c_lang IS NULL THEN 'lang' END,
+                 CASE WHEN c_location IS NULL THEN 'location' END], lambda q: q IS NOT NULL) AS missing,
+    list_filter([CASE WHEN hex(c_id) <> printf('%016X', id) THEN 'id' END, CASE WHEN c_lang <> encode(lang) THEN 'lang' END,
+                 CASE WHEN c_location <> encode(location) THEN 'location' END], lambda q: q IS NOT NULL) AS damaged,
+    id, lang, location
+  FROM keyed WHERE id IS NOT NULL)
+WHERE len(missing) > 0 OR len(damaged) > 0"""
+
+TRACKED_SHARE_BY_STATE_SQL = _posts(f"""
+, places AS (
+  SELECT *, list_filter(list_transform(string_split(location, ','),
+      lambda p: regexp_replace(lower(p), '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')),
+      lambda p: map_contains(MAP {STATES_BY_NAME}, p)) AS named
+  FROM firsts WHERE {LOCATION_MATCH}
+), flagged AS (SELECT *, MAP {STATES_BY_NAME}[named[len(named)]] AS state, {KEYWORD_MATCH} AS is_tracked FROM places)
+SELECT state, count(*) AS posts, count(*) FILTER (WHERE is_tracked) AS tracked,
+       count(DISTINCT user_id) FILTER (WHERE is_tracked) AS authors,
+       CAST(count(*) FILTER (WHERE is_tracked) AS DOUBLE) / count(*) AS share
+FROM flagged GROUP BY state""")
+
+DAILY_SUMMARY_UPKEEP_SQL = _posts(f"""
+, facts AS (
+  SELECT CAST(timezone('UTC', created_ts) AS DATE) AS day, CAST(timezone('UTC', received_at) AS DATE) AS load, id, user_id,
+         {KEYWORD_MATCH} AS is_tracked
+  FROM decoded WHERE id <> 0 AND created_ts IS NOT NULL
+), loads AS (SELECT DISTINCT day, load FROM facts),
+states AS (
+  SELECT l.day, l.load, count(DISTINCT f.id) AS posts, count(DISTINCT f.id) FILTER (WHERE f.is_tracked) AS tracked,
+         count(DISTINCT f.user_id) AS authors
+  FROM loads l JOIN facts f ON f.day = l.day AND f.load <= l.load GROUP BY l.day, l.load
+), steps AS (
+  SELECT *, lag((posts, tracked, authors)) OVER (PARTITION BY day ORDER BY load) IS DISTINCT FROM (posts, tracked, authors) AS revised
+  FROM states)
+SELECT day, max(posts) AS posts, max(tracked) AS tracked, max(authors) AS authors, count(*) FILTER (WHERE revised) AS revisions
+FROM steps GROUP BY day""")
+
+
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by report name."""
     return {
@@ -823,6 +886,10 @@ def oracle_queries() -> dict[str, str]:
         "archive_sql_report": ARCHIVE_SQL_REPORT_SQL,
         "line_shape_report": LINE_SHAPE_REPORT_SQL,
         "archive_to_keyed_backfill": ARCHIVE_TO_KEYED_BACKFILL_SQL,
+        "keyed_table_replay_report": KEYED_TABLE_REPLAY_REPORT_SQL,
+        "keyed_table_repair": KEYED_TABLE_REPAIR_SQL,
+        "tracked_share_by_state": TRACKED_SHARE_BY_STATE_SQL,
+        "daily_summary_upkeep": DAILY_SUMMARY_UPKEEP_SQL,
         "hashtag_associations": HASHTAG_ASSOCIATIONS_SQL,
         "trending_hashtags": TRENDING_HASHTAGS_SQL,
         "author_retention": AUTHOR_RETENTION_SQL,

@@ -84,9 +84,13 @@ def current_batches(spark: SparkSession, path: str) -> DataFrame:
                        | ((F.col("writer") != FOLDED) & ~reduce(Column.__or__, held)))
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table's current rows: the newest (day, partition, offset) per row key."""
-    return merged(current_batches(spark, path))
+def read_keyed_table(spark: SparkSession, path: str, *more: str) -> DataFrame:
+    """The keyed table's current rows: the newest (day, partition, offset) per row key.
+
+    ``more`` may name ``sources``, all places where the row key occurs, and ``messages``, how
+    many of its records were written; a writer that reads them anew counts them again.
+    """
+    return merged(current_batches(spark, path)).select("row_key", "id", "lang", "location", *NEWEST, *more)
 
 
 def fold_batches(spark: SparkSession, path: str, open_batches: int = 1) -> None:

@@ -35,7 +35,7 @@ def test_ingest_resumes_without_loss(spark, smallest, work):
                                     files_per_batch=1)
         supervise(queries, caught_up(queries))
         assert not any(q.isActive for q in queries)
-    rows = read_keyed_table(spark, f"{work}/keyed").select("row_key", "id", "lang", "location", "messages")
+    rows = read_keyed_table(spark, f"{work}/keyed", "messages").drop("day", "partition", "offset")
     assert diff(rows, smallest, R.LIVE_INGEST_SERVICE_SQL) is None
     lines = read_archive(spark, f"{work}/archive").select("value")
     assert diff(lines, smallest, f"SELECT value FROM ({R.FEED_TO_TOPIC_SQL})") is None

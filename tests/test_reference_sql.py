@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from feedlane.plans import archive, feed, keyed, live, pipelines, reference_sql, streams, topic, tracing
+from feedlane.plans import archive, feed, keyed, live, pipelines, reference_sql, streams, summary, topic, tracing
 from tests.compare import diff
 
-MODULES = [feed, topic, keyed, archive, streams, pipelines, live, tracing]
+MODULES = [feed, topic, keyed, archive, streams, pipelines, live, summary, tracing]
 
 
 def job(name):

@@ -67,7 +67,7 @@ def test_folding_changes_no_row(spark, smallest, work):
     path, rejects = f"{work}/keyed", f"{work}/rejects"
 
     def rows():
-        return sorted(tuple(map(str, r)) for r in read_keyed_table(spark, path).collect())
+        return sorted(tuple(map(str, r)) for r in read_keyed_table(spark, path, "sources", "messages").collect())
 
     keyed.upsert_days(records, path, rejects)
     before = rows()
@@ -81,3 +81,47 @@ def test_folding_changes_no_row(spark, smallest, work):
     fold_batches(spark, path)
     fold_batches(spark, path)
     assert rows() == both and both != before
+
+
+def test_a_repaired_table_needs_no_repair(spark, smallest, work):
+    cells = read_table(spark, smallest, "keyed_cells")
+    odd = spark.createDataFrame([("rowkey.7.en.", "twitter", "id", bytearray(8), 1)], cells.schema)
+    found = keyed.repair_cells(cells.unionByName(odd), f"{work}/restored", f"{work}/unreadable")
+    assert found.count() and [r.row_key for r in spark.read.parquet(f"{work}/unreadable").collect()] == ["rowkey.7.en."]
+    both = cells.unionByName(spark.read.parquet(f"{work}/restored"))
+    assert keyed.repair_cells(both, f"{work}/again", f"{work}/unreadable-again").count() == 0
+
+
+def test_changed_rows_are_told_with_both_writes(spark, smallest, work):
+    records = read_table(spark, smallest, "topic_records")
+    keyed.upsert_days(records, f"{work}/one", f"{work}/rejects")
+    keyed.upsert_days(records.filter("offset % 2 = 0"), f"{work}/two", f"{work}/rejects-two")
+    one, two = (read_keyed_table(spark, f"{work}/{t}") for t in ("one", "two"))
+    changed = keyed.changed_rows(one, two).collect()
+    assert changed and all(r.second is None or r.first != r.second for r in changed)
+    assert keyed.changed_rows(one, one).count() == 0
+
+
+def test_members_of_every_depth(spark):
+    from feedlane.operators.members import feed_member_profile
+    values = ['{"a":{"b":[1,"x",[null]],"a":{}}, "c":[]}', '{"a":{"b":2.5}}', '{"a":true}', "[1]", None]
+    df = spark.createDataFrame([(i, None, "f", v) for i, v in enumerate(values)], "msg_id long, received_at timestamp, source_file string, value string")
+    df = df.withColumn("received_at", F.timestamp_seconds(F.col("msg_id") + 60))
+    found = {(r.path, r.type, r.messages, r.first_seen.second, r.last_seen.second) for r in feed_member_profile(df).collect()}
+    assert found == {("a", "object", 2, 0, 1), ("a", "boolean", 1, 2, 2), ("a.b", "array", 1, 0, 0), ("a.b", "number", 1, 1, 1),
+                     ("a.b[]", "number", 1, 0, 0), ("a.b[]", "string", 1, 0, 0), ("a.b[]", "array", 1, 0, 0), ("a.b[][]", "null", 1, 0, 0),
+                     ("a.a", "object", 1, 0, 0), ("c", "array", 1, 0, 0)}
+
+
+def test_a_load_applied_again_changes_nothing(spark, smallest, work):
+    from datetime import date
+
+    from feedlane.plans.summary import apply_load, read_summary
+    feed = read_table(spark, smallest, "feed_messages")
+    days = [date(2024, 3, d) for d in (5, 6, 7)]
+    for day in days:
+        apply_load(feed.filter(F.to_date("received_at") == F.lit(day)), day, work)
+    before = sorted(map(tuple, read_summary(spark, work).collect()))
+    for day in days[1:]:
+        apply_load(feed.filter(F.to_date("received_at") == F.lit(day)), day, work)
+    assert sorted(map(tuple, read_summary(spark, work).collect())) == before and before
