@@ -26,8 +26,9 @@ SLICE_CHARS = 1 << 19
 #: Chunks a worker remembers the tokens of before it starts anew.
 CACHED_CHUNKS = 400_000
 #: A word with the white space before it.  A chunk ends where a blank or line feed follows
-#: something else than white space; no token of either side reaches over that.
-CHUNK = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+#: something else than white space; no token of either side reaches over that.  White space at
+#: the end of a text belongs to its last word: the second side has no tokens for a blank alone.
+CHUNK = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*(?:\s+\Z)?|\s+")
 #: How byte-level BPE cuts texts into words before it merges bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Marks tokens of the second side, and chunks that do not decode to their own bytes.

@@ -66,5 +66,12 @@ def test_every_pair_of_ends(spark, monkeypatch, vocabularies, chars):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected(rows, vocabularies), key=str)
 
 
+@pytest.mark.parametrize("text", ["the cat ", "cat\n", "a\t ", "x \n", " a "])
+def test_white_space_at_the_end(vocabularies, text):
+    tokens = alignment.TokenPairs(*vocabularies)
+    ids = tokens.encode([text])[0].astype(int)
+    assert [i - alignment.SECOND for i in ids.tolist() if i >= alignment.SECOND] == tokens.second.encode(text)
+
+
 def test_empty_table(spark, vocabularies):
     assert alignment.align_documents(spark.createDataFrame([], "doc_id long, text string"), *vocabularies).collect() == []
