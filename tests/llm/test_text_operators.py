@@ -158,6 +158,21 @@ def test_simhash_is_the_majority_of_piece_hashes(spark):
         assert lines.with_simhash(table).first().sim & ((1 << 64) - 1) == expected
 
 
+def test_linking_compares_all_unlike_members_in_few_rounds(spark):
+    from pyspark.sql import functions as F
+
+    from feedlane.llm.linking import linked_groups
+    rounds = []
+
+    def none_alike(pairs):
+        rounds.append(pairs.count())
+        return pairs.filter("false")
+
+    members = spark.range(300).selectExpr("1L AS bucket", "id AS node", "id AS mark")
+    assert linked_groups(members, lambda x, y: F.lit(True), none_alike).count() == 0
+    assert sum(rounds) == 300 * 299 // 2 and len(rounds) <= 3
+
+
 def test_lines_with_one_edit_go_at_every_length(spark):
     rng, rows, lengths = random.Random(4), [], (3, 5, 8, 12, 20, 28, 40, 100, 400)
     for n in lengths:
