@@ -158,6 +158,14 @@ def test_simhash_is_the_majority_of_piece_hashes(spark):
         assert lines.with_simhash(table).first().sim & ((1 << 64) - 1) == expected
 
 
+def test_each_different_line_is_hashed_once(spark, monkeypatch):
+    hashed, simhash = [], lines.with_simhash
+    monkeypatch.setattr(lines, "with_simhash", lambda table: hashed.append(table.count()) or simhash(table))
+    docs = spark.createDataFrame([(i, f"The same line in all.\nline {i % 3}") for i in range(30)], "doc_id long, text string")
+    assert sum(r.n_removed for r in lines.remove_repeated_lines(docs).collect()) == 56
+    assert hashed == [4]
+
+
 def test_linking_compares_all_unlike_members_in_few_rounds(spark):
     from pyspark.sql import functions as F
 
