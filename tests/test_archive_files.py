@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from feedlane import session
 from feedlane.operators.archive import with_batch_ms
 from feedlane.sources import archive as archive_files
 from feedlane.plans.common import table
@@ -93,3 +94,17 @@ def test_external_table_over_plain_folders(spark):
     # Declaring the table again drops only the definition; the files stay.
     archive_files.external_table_report(spark, "archive_ext_test", root)
     assert os.path.exists(f"{root}/record-1000/part-00000")
+
+
+def test_folders_are_listed_by_few_tasks(spark, tmp_path):
+    session.prepare(spark)
+    folders = 5 * spark.sparkContext.defaultParallelism + 40
+    spark.range(folders).selectExpr("id AS batch_ms", "'x' AS value").coalesce(1).write.partitionBy("batch_ms").text(str(tmp_path / "many"))
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        spark.read.text(str(tmp_path / "many"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [i for job in tracker.getJobIdsForGroup("listing") for i in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(i).numTasks for i in stages) <= 4 * spark.sparkContext.defaultParallelism
