@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedlane import session
 from feedlane.operators.archive import with_batch_ms
 from feedlane.sources import archive as archive_files
+from feedlane.sources.folders import write_lines
 from feedlane.plans.common import table
 
 
@@ -108,3 +109,30 @@ def test_folders_are_listed_by_few_tasks(spark, tmp_path):
     tracker = spark.sparkContext.statusTracker()
     stages = [i for job in tracker.getJobIdsForGroup("listing") for i in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(i).numTasks for i in stages) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_a_batch_that_runs_again_adds_only_missing_files(spark, tmp_path):
+    # Made-up lines; the second one is no UTF-8 text.
+    lines = spark.createDataFrame([("batch_ms=5000/part-0", b"a"), ("batch_ms=5000/part-0", b"\xff\r"), ("batch_ms=10000/part-0", None)],
+                                  "file string, value binary").repartition(3, "file").sortWithinPartitions("file")
+    write_lines(lines, str(tmp_path))
+    assert (tmp_path / "batch_ms=10000" / "part-0").read_bytes() == b"\n"
+    (tmp_path / "batch_ms=10000" / "part-0").unlink()
+    before = os.stat(tmp_path / "batch_ms=5000" / "part-0")
+    write_lines(lines, str(tmp_path))
+    assert os.stat(tmp_path / "batch_ms=5000" / "part-0") == before
+    assert sorted((tmp_path / "batch_ms=5000" / "part-0").read_bytes().split(b"\n")) == [b"", b"a", b"\xff\r"]
+    assert os.listdir(tmp_path / "batch_ms=10000") == ["part-0"]
+
+
+def test_archive_folders_are_written_without_a_process_for_each(spark, tmp_path):
+    work = str(tmp_path)
+    # Made-up records, one to an interval.
+    records = spark.range(300).selectExpr("timestamp_seconds(id * 5) AS timestamp", "CAST(CAST(id AS string) AS binary) AS value")
+    records.write.parquet(f"{work}/landing")
+    stream = spark.readStream.schema(records.schema).parquet(f"{work}/landing")
+    archive_files.start_archive(stream, f"{work}/archive", f"{work}/ckpt").awaitTermination()
+    # Hadoop writes a checksum beside each file, and starts processes for both.
+    assert not [f for _, _, files in os.walk(f"{work}/archive") for f in files if f.endswith(".crc")]
+    rows = archive_files.read_archive(spark, f"{work}/archive").collect()
+    assert {(r.batch_ms, r.value) for r in rows} == {((i + 1) * 5000, str(i)) for i in range(300)} and len(rows) == 300
