@@ -136,3 +136,17 @@ def test_archive_folders_are_written_without_a_process_for_each(spark, tmp_path)
     assert not [f for _, _, files in os.walk(f"{work}/archive") for f in files if f.endswith(".crc")]
     rows = archive_files.read_archive(spark, f"{work}/archive").collect()
     assert {(r.batch_ms, r.value) for r in rows} == {((i + 1) * 5000, str(i)) for i in range(300)} and len(rows) == 300
+
+
+def test_many_small_folders_are_read_by_few_tasks(spark, tmp_path):
+    # Made-up lines; one ends in a carriage return, one file lacks the last line feed, hidden files do not count.
+    for i in range(200):
+        write(f"{tmp_path}/batch_ms={i * 5000}/part-0", [f"{i}\r", ""])
+    (tmp_path / "batch_ms=0" / "part-1").write_bytes(b"open \xc3\xa9")
+    (tmp_path / "batch_ms=0" / ".part-2.unfinished").write_bytes(b"hidden\n")
+    (tmp_path / "_SUCCESS").write_bytes(b"")
+    rows = archive_files.read_archive(spark, str(tmp_path))
+    # Spark's own reader opens each file through a copy of its configuration.
+    assert not rows.inputFiles()
+    want = [(i * 5000, v) for i in range(200) for v in (f"{i}\r", "")] + [(0, "open \u00e9")]
+    assert sorted(map(tuple, rows.collect())) == sorted(want)
