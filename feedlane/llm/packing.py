@@ -38,21 +38,38 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """One value per text; texts are taken in groups so new words are encoded together."""
         for i in range(0, len(texts), 256):
-            split = [t.split() for t in texts[i:i + 256]]
+            split = [self.folded(t).split() for t in texts[i:i + 256]]
             if len(self.ids) > CACHED_WORDS:
                 self.ids.clear()
-            new = set().union(*split) - self.ids.keys()
-            parts = {w: bare_parts(w) for w in new}
-            self.learn(list(set(chain.from_iterable(parts.values())) - self.ids.keys()))
+            new = set().union(*split).difference(self.ids)
+            parts = {w: (w,) if self.may_hold_added(w.lower()) else bare_parts(w) for w in new}
+            self.learn(list(set(chain.from_iterable(parts.values())).difference(self.ids)))
             self.ids.update((w, b"".join(map(self.ids.__getitem__, own))) for w, own in parts.items() if len(own) > 1)
             for words in split:
                 yield b"".join(map(self.ids.__getitem__, words))
 
+    def folded(self, text: bytes) -> bytes:
+        """``text`` with A-Z as a-z, so that fewer words differ, where the tokenizer ignores case.
+
+        It tells the names of added tokens by case, so a text that may hold one stays as it is.
+        """
+        if not self.folds_case:
+            return text
+        low = text.lower()
+        return text if self.may_hold_added(low) else low
+
+    def may_hold_added(self, low: bytes) -> bool:
+        """Whether the name of an added token, which is never cut, stands in ``low`` but for its case."""
+        return any(name in low for name in self.added)
+
     def learn(self, new: list[bytes]) -> None:
         """Remember the ids of new words."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)]

@@ -105,6 +105,22 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(empty(spark), source).count() == 0
 
 
+def test_known_words_are_looked_up_not_searched():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = packing.WordIds(f.read())
+
+    class Ids(dict):
+        def keys(self):
+            raise AssertionError("all cached words are gone through for a few texts")
+
+    encoder.ids = Ids()
+    # Made-up texts; a name in capitals is no added token.
+    texts = ["Plain WORDS, plain words", "A <|ENDOFTEXT|> b", "A <|endoftext|> B", "\u0130I\u0307 \u00c9E\u0301 \u03a3 DON'T 'LL", ""]
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode() for t in texts])]
+        assert found == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_underfull_sequences_of_all_groups_meet(spark):
     rng = np.random.default_rng(2)
     for lengths in (rng.integers(5, 90, 600), np.full(90, 60), rng.integers(1, 101, 300)):
