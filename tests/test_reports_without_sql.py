@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
+from feedlane.operators import similarity
 from feedlane.plans import feed
 from feedlane.plans.common import decoded_feed
 from tests import brute
@@ -100,6 +102,17 @@ def test_near_duplicates_against_all_pairs(spark, smallest, rows):
     assert len(got) >= 0.9 * len(true_pairs)
 
 
+def test_texts_of_few_common_words_are_not_compared_in_all_pairs(spark, smallest):
+    """Made-up posts drawn from 50 words: most pairs share some, few are alike."""
+    rng = random.Random(6)
+    words = [[f"word{w}" for w in rng.sample(range(50), 12)] for _ in range(2000)]
+    words += [[*words[i][:-1], "other"] for i in range(100)]
+    texts = spark.createDataFrame(list(enumerate(words)), "node long, words array<string>")
+    found = {(r.a, r.b) for r in similarity.alike_candidates(texts, 0.8, 44, 8).collect()}
+    assert {(i, 2000 + i) for i in range(100)} <= found and len(found) < 400
+    assert "BroadcastHashJoin" not in feed.near_duplicate_texts(spark, smallest)._jdf.queryExecution().toString()
+
+
 def test_language_guesses(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     from feedlane.operators.language import labelled_posts
