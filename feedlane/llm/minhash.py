@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlane.llm.linking import linked_groups
@@ -20,7 +20,10 @@ SIMILARITY = 0.8
 #: agrees in some band.
 BANDS, ROWS = 24, 6
 
-SIGNED = "doc_id long, node long, check long, size long, bands array<long>, elements binary"
+#: Longs of 64 flags each that tell unlike sets apart before their elements are read.
+FLAGS = 16
+
+SIGNED = "doc_id long, node long, check long, size long, bands array<long>, flags array<long>, elements binary"
 
 
 def unit(x: np.ndarray) -> np.ndarray:
@@ -88,10 +91,11 @@ def weighted_shingles(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray
 
 
 def signed_documents(docs: DataFrame) -> DataFrame:
-    """Per document: two hashes of its word sequence, its weight, band hashes and elements.
+    """Per document: two hashes of its word sequence, its weight, band hashes, flags and elements.
 
     ``elements`` are 32-bit hashes of (shingle, occurrence), sorted, so that the plain
-    Jaccard of two such sets is the weighted Jaccard of the shingles.
+    Jaccard of two such sets is the weighted Jaccard of the shingles.  Each element turns one
+    of the ``flags``, so those of two sets differ in no more bits than the sets in elements.
     """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,12 +116,16 @@ def signed_documents(docs: DataFrame) -> DataFrame:
                 turn = np.arange(len(which)) - np.repeat(np.cumsum(weight) - weight, weight)
                 marks = np.sort(doc[which].astype(np.uint64) << np.uint64(32) | mix(x[which] + turn.astype(np.uint64) * np.uint64(BASE)) >> np.uint64(32))
                 cuts = np.searchsorted(marks, np.arange(n + 1, dtype=np.uint64) << np.uint64(32))
+                turned = np.bincount((marks >> np.uint64(32)).astype(np.int64) * (64 * FLAGS) + (marks % np.uint64(64 * FLAGS)).astype(np.int64),
+                                     minlength=n * 64 * FLAGS)
+                flags = np.packbits((turned & 1).astype(np.uint8)).view(np.int64)
                 elements = pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer((cuts * 4).astype(np.int64)),
                                                                         pa.py_buffer(marks.astype(np.uint32))]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[row:end], pa.array(node), pa.array(check), pa.array(np.diff(cuts)),
                      pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64))),
-                     elements], names=["doc_id", "node", "check", "size", "bands", "elements"])
+                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * FLAGS), pa.array(flags)),
+                     elements], names=["doc_id", "node", "check", "size", "bands", "flags", "elements"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, SIGNED)
 
@@ -154,11 +162,16 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     signed = staged(signed_documents(docs), "signatures")
     told = signed.filter("size > 0")
     classes = staged(told.groupBy("node", "check").agg(F.min("doc_id").alias("class_id"), F.min("size").alias("size"),
-                                                      F.first("bands").alias("bands")), "text-classes")
-    members = classes.select(F.posexplode("bands").alias("band", "value"), "node", "size").select(
-        F.xxhash64("band", "value").alias("bucket"), "node", F.col("size").alias("mark"))
-    groups = linked_groups(members, lambda x, y: F.least(x, y) >= least * F.greatest(x, y),
-                           lambda pairs: similar_pairs(pairs, told, least))
+                                                      F.first("bands").alias("bands"), F.first("flags").alias("flags")), "text-classes")
+    members = classes.select(F.posexplode("bands").alias("band", "value"), "node").select(F.xxhash64("band", "value").alias("bucket"), "node")
+    marks = classes.dropDuplicates(["node"]).select("node", F.struct("size", *(F.col("flags")[k].alias(f"f{k}") for k in range(FLAGS))).alias("mark"))
+
+    def near(x: Column, y: Column) -> Column:
+        differ = sum(F.bit_count(x[f"f{k}"].bitwiseXOR(y[f"f{k}"])) for k in range(FLAGS))
+        return ((F.least(x["size"], y["size"]) >= least * F.greatest(x["size"], y["size"]))
+                & (differ <= (x["size"] + y["size"]) * ((1 - least) / (1 + least)) + 1e-6))
+
+    groups = linked_groups(members, near, lambda pairs: similar_pairs(pairs, told, least), marks)
     named = classes.select("node", "check", "class_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("class_id").alias("group_id"))

@@ -265,6 +265,25 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert minhash.near_duplicates(empty(spark)).count() == 0
 
 
+def test_texts_that_only_resemble_each_other_are_told_apart_by_their_flags(spark, monkeypatch):
+    """Sixty copies of a made-up text, each with other words changed: all pairs are near, none is near enough."""
+    rng, rows, compared = random.Random(5), [], []
+    for i in range(60):
+        words = prose(1, 300).split()
+        for at in rng.sample(range(300), 7):
+            words[at] = f"other{i}"
+        rows.append((i, " ".join(words)))
+    compare = minhash.similar_pairs
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(minhash, "similar_pairs", counted)
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 60 and sum(compared) < 300
+
+
 def test_repeated_passages_stay_once(spark):
     passage = prose(70, 60)
     docs = documents(spark, [(1, prose(1, 40) + " " + passage), (2, passage + " " + prose(2, 40)), (3, prose(3, 40))])
