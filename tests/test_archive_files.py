@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import fcntl
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlane import session
 from feedlane.operators.archive import with_batch_ms
 from feedlane.sources import archive as archive_files
-from feedlane.sources.folders import write_lines
+from feedlane.sources.folders import in_turn, write_lines
 from feedlane.plans.common import table
 
 
@@ -125,6 +127,25 @@ def test_a_batch_that_runs_again_adds_only_missing_files(spark, tmp_path):
     assert os.listdir(tmp_path / "batch_ms=10000") == ["part-0"]
 
 
+def test_tasks_add_folders_in_turn(tmp_path):
+    other = os.open(tmp_path, os.O_RDONLY)
+    try:
+        with in_turn(str(tmp_path)), pytest.raises(BlockingIOError):
+            fcntl.flock(other, fcntl.LOCK_EX | fcntl.LOCK_NB)
+        fcntl.flock(other, fcntl.LOCK_EX | fcntl.LOCK_NB)
+    finally:
+        os.close(other)
+
+
+def test_folders_are_added_where_the_disk_knows_no_locks(tmp_path, monkeypatch):
+    def unknown(*_):
+        raise OSError("no locks here")
+    monkeypatch.setattr(fcntl, "flock", unknown)
+    with in_turn(str(tmp_path)):
+        (tmp_path / "batch_ms=5000").mkdir()
+    assert os.listdir(tmp_path) == ["batch_ms=5000"]
+
+
 def test_archive_folders_are_written_without_a_process_for_each(spark, tmp_path):
     work = str(tmp_path)
     # Made-up records, one to an interval.
