@@ -99,6 +99,23 @@ def test_external_table_over_plain_folders(spark):
     assert os.path.exists(f"{root}/record-1000/part-00000")
 
 
+def test_external_table_over_many_small_files_takes_few_tasks(spark, tmp_path):
+    # Made-up lines; a file is empty, one line comes twice, one has no fields.
+    for i in range(100):
+        write(f"{tmp_path}/batch_ms={i * 5000}/part-0", [f"{i},en,Utah, USA,7"])
+    write(f"{tmp_path}/batch_ms=0/part-1", ["0,en,Utah, USA,7", ""])
+    write(f"{tmp_path}/batch_ms=0/part-2", [])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        rows = archive_files.create_external_table(spark, "archive_small_files_test", str(tmp_path))
+        assert rows.rdd.getNumPartitions() <= max(2 * spark.sparkContext.defaultParallelism, 8)
+        found = [(r.file_path.split("/")[-2], r.id, r.followers) for r in rows.collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = [(f"batch_ms={i * 5000}", str(i), 7) for i in range(100)] + [("batch_ms=0", "0", 7), ("batch_ms=0", "", None)]
+    assert sorted(found, key=str) == sorted(want, key=str)
+
+
 def test_folders_are_listed_by_few_tasks(spark, tmp_path):
     session.prepare(spark)
     folders = 5 * spark.sparkContext.defaultParallelism + 40
